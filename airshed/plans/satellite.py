@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.columns import MEASURES, MONTHLY_FEATURES, SATELLITE_COLUMNS
 from airshed.operators.cleaning import impute_global_median
+from airshed.operators.ml import split_flags
 from airshed.operators.spatial import attach_coordinates as attach_coords
 from airshed.operators.spatial import combine_pollutants
 from airshed.operators.stats import correlation_matrix
@@ -39,17 +40,6 @@ def monthly_training(ds: DataSet) -> DataFrame:
     return impute_global_median(joined, MEASURES + SATELLITE_COLUMNS)
 
 
-def split_flags(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    """Add ``is_test``: a seeded hash of the key columns falls below ``test_fraction``.
-
-    The flag depends only on the seed and the row's keys, so reruns, other
-    partitionings and other row orders give the same split.
-    """
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2 ** 53))
-    return df.withColumn("is_test", u < F.lit(test_fraction))
-
-
 def scaler_stats(df: DataFrame, features: list[str]) -> DataFrame:
     """Per feature: position, count, mean and population deviation (1 when it is 0)."""
     aggs = []

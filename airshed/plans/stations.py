@@ -11,6 +11,7 @@ from airshed.functions.aqi import (
 )
 from airshed.operators.cleaning import impute_global_median, impute_group_median, label_codes
 from airshed.operators.layers import aqi_markers, heat_points, scatter_table
+from airshed.operators.ml import regression_metrics
 from airshed.operators.quantiles import to_long
 from airshed.operators.spatial import attach_coordinates
 from airshed.operators.stats import (
@@ -48,18 +49,6 @@ def with_aqi(df: DataFrame, pm25: str = "pm25") -> DataFrame:
     return df.withColumn("aqi", pm25_to_aqi(pm25)).withColumn("aqi_category", aqi_category("aqi"))
 
 
-def regression_metrics(df: DataFrame, actual: str, pred: str) -> DataFrame:
-    """One row: n, R², MAE and RMSE of ``pred`` against ``actual`` over complete rows."""
-    rows = df.where(F.col(actual).isNotNull() & F.col(pred).isNotNull())
-    e = F.col(pred) - F.col(actual)
-    return rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.lit(1.0) - F.try_divide(F.sum(e * e), F.regr_syy(F.col(actual), F.col(actual)))).alias("r2"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
-    )
-
-
 # ------------------------------------------------------------------ jobs
 
 

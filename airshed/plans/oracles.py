@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import importlib
 
-_MODULES = ["hotspots_sql", "stations_sql", "features_sql", "fires_sql", "satellite_sql", "ingest_sql"]
+_MODULES = ["airshed.plans.hotspots_sql", "airshed.plans.stations_sql", "airshed.plans.features_sql",
+            "airshed.plans.fires_sql", "airshed.plans.satellite_sql", "airshed.plans.ingest_sql",
+            "airshed.streaming.jobs_sql"]
 
 
 def oracle_queries() -> dict[str, str]:
@@ -16,7 +18,7 @@ def oracle_queries() -> dict[str, str]:
     out: dict[str, str] = {}
     for name in _MODULES:
         try:
-            mod = importlib.import_module(f"airshed.plans.{name}")
+            mod = importlib.import_module(name)
         except ModuleNotFoundError:
             continue
         for attr, value in vars(mod).items():

@@ -136,3 +136,36 @@ def apply_raster_batch(spark: SparkSession, root: str, batch_id: str, strips: Da
 
 def read_cells(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(join_path(root, "cells")).select("variable", "month", "row", "col", "value")
+
+
+# ---------------------------------------------------------------- keyed tables
+
+
+def upsert_keyed(spark: SparkSession, root: str, batch_id: str, rows: DataFrame, keys: list[str],
+                 partition_col: str | None = None) -> None:
+    """Replace the rows of ``keys`` present in ``rows`` in the table at ``root``/table.
+
+    Rows carry complete values (not increments), so merging the same batch
+    twice leaves the table unchanged.  With ``partition_col`` only the
+    partitions the batch touches are read and rewritten.
+    """
+    table = join_path(root, "table")
+    current = _read_or_none(spark, table)
+    merged = rows
+    if current is not None:
+        old = current.select(*rows.columns)
+        if partition_col is not None:
+            parts = [r[partition_col] for r in rows.select(partition_col).distinct().collect()]
+            old = old.where(F.col(partition_col).isin(parts))
+        merged = rows.unionByName(old.join(rows.select(*keys), keys, "left_anti"))
+    staging = join_path(root, "staging", batch_id)
+    merged.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    if partition_col is not None:
+        write_partitioned(staged, table, [partition_col], dynamic=True)
+    else:
+        staged.write.mode("overwrite").parquet(table)
+
+
+def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
+    return _read_or_none(spark, join_path(root, "table"))

@@ -19,7 +19,7 @@ from airshed.operators.stats import (
 )
 from airshed.operators.timeseries import daily_means, lag_feature, monthly_means
 from airshed.sources.tables import DataSet
-from airshed.workspace import job_dir, join_path, write_report
+from airshed.workspace import job_dir, join_path, materialize, write_report
 
 # ------------------------------------------------------------- building blocks
 
@@ -64,7 +64,8 @@ def site_median_impute(spark: SparkSession, root: str) -> DataFrame:
 
 def global_median_impute(spark: SparkSession, root: str) -> DataFrame:
     """Site-imputed daily panel with what is left filled by the exact median over all days."""
-    return impute_global_median(site_imputed_panel(daily_panel(DataSet(spark, root).readings)), MEASURES)
+    panel = materialize(site_imputed_panel(daily_panel(DataSet(spark, root).readings)))
+    return impute_global_median(panel, MEASURES)
 
 
 def site_label_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +95,7 @@ def readings_null_profile(spark: SparkSession, root: str, out: str | None = None
 
 def describe_daily_measures(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each daily measure."""
-    return describe(daily_panel(DataSet(spark, root).readings), MEASURES)
+    return describe(materialize(daily_panel(DataSet(spark, root).readings)), MEASURES)
 
 
 def approx_global_medians(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:

@@ -86,11 +86,11 @@ def daily_means_stream(stream: DataFrame, out: str, allowance_days: int = 3) ->
         *[F.avg(nan_to_null(m)).alias(f"{m}_mean") for m in ("pm25", "pm10", "no2", "co")],
         F.max("received_at").alias("last_received"),
         F.max("close_at").alias("close_at"),
-    ).drop("close_wm")
+    ).drop("close_wm").withColumn("period", F.date_format("date", "yyyy-MM"))
     means_root = join_path(out, "means")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batches.upsert_keyed(spark, means_root, f"stream-{batch_id}", batch, ["site", "date"], "date")
+        batches.upsert_keyed(spark, means_root, f"stream-{batch_id}", batch, ["site", "date"], "period")
         table = batches.read_keyed(spark, means_root)
         mark = table.agg(F.max("last_received")).first()[0]
         if mark is not None:

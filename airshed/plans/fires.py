@@ -121,6 +121,9 @@ def fire_power_table(detections: DataFrame, gridsize: int = 60) -> DataFrame:
             continue
         parts.append(hexbin_sums(pts, "frp", "longitude", "latitude", gridsize)
                      .select(F.lit(season).alias("season"), "hex_x", "hex_y", "detections", "total_frp"))
+    if not parts:
+        return detections.sparkSession.createDataFrame(
+            [], "season string, hex_x double, hex_y double, detections bigint, total_frp double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -160,3 +160,22 @@ def persistence_scatter(spark: SparkSession, root: str) -> DataFrame:
 def lag_persistence_metrics(spark: SparkSession, root: str) -> DataFrame:
     """R², MAE and RMSE of previous-day PM2.5 as a forecast of the day's PM2.5."""
     return regression_metrics(lagged_pm25(daily_panel(DataSet(spark, root).readings)), "pm25", "pm25_lag1")
+
+
+def site_month_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, days, PM2.5 days and monitors per site and month of year.
+
+    Flags months too sparse to trust a monthly mean.  Readings are first
+    summed per monitor-day, so the distinct counts run over monitor-days
+    rather than raw readings.
+    """
+    r = DataSet(spark, root).readings.select(
+        "site", "monitor_id", F.to_date("ts").alias("date"), F.nanvl("pm25", F.lit(None).cast("double")).alias("pm25"))
+    per_monitor_day = r.groupBy("site", F.month("date").alias("month"), "date", "monitor_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("pm25").alias("n_pm25"))
+    return per_monitor_day.groupBy("site", "month").agg(
+        F.sum("n").alias("n_readings"),
+        F.count_distinct("date").alias("n_days"),
+        F.count_distinct(F.when(F.col("n_pm25") > 0, F.col("date"))).alias("n_pm25_days"),
+        F.count_distinct("monitor_id").alias("n_monitors"),
+    ).select("site", F.col("month").cast("int").alias("month"), "n_readings", "n_days", "n_pm25_days", "n_monitors")

@@ -140,3 +140,11 @@ DAILY_PM25_HISTOGRAM_SQL = (
     "CASE WHEN bins.bin = 30 THEN w.hi ELSE w.lo + bins.bin * w.width END AS bin_hi, count(b.bin) AS n "
     "FROM bins CROSS JOIN w LEFT JOIN b ON b.bin = bins.bin GROUP BY bins.bin, w.lo, w.hi, w.width"
 )
+
+SITE_MONTH_COVERAGE_SQL = """
+SELECT site, CAST(month(ts) AS INTEGER) AS month, count(*) AS n_readings,
+       count(DISTINCT CAST(ts AS DATE)) AS n_days,
+       count(DISTINCT CASE WHEN pm25 IS NOT NULL AND NOT isnan(pm25) THEN CAST(ts AS DATE) END) AS n_pm25_days,
+       count(DISTINCT monitor_id) AS n_monitors
+FROM readings GROUP BY site, month(ts)
+"""

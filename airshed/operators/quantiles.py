@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 # Below this many values in all, every value is a candidate and no bracket is needed.
 DIRECT_LIMIT = 1_000_000
 
+# Most values one bracket may hand to its final ranking window; larger brackets
+# are narrowed first with a histogram of REFINE_BUCKETS buckets per round.
+BRACKET_LIMIT = 2_000_000
+REFINE_BUCKETS = 1024
+
 
 def to_long(df: DataFrame, cols: list[str], keys: list[str] | None = None,
             name_col: str = "measure", value_col: str = "value") -> DataFrame:
@@ -36,8 +41,65 @@ def _lerp(lo, hi, frac):
     return hi - (hi - lo) * (1.0 - frac)
 
 
+def _refine(long: DataFrame, brackets: list[list], limit: int, buckets: int) -> None:
+    """Narrow brackets holding more than ``limit`` values, in place, one job per round.
+
+    A bracket is ``[measure, prob, lo, hi, below, resolved, inside, r_lo, r_hi]``.
+    Each round counts the values of every large bracket in equal-width
+    buckets, with each bucket's smallest and largest value, and keeps the
+    buckets holding the target ranks.  A rank that lands in a bucket of one
+    repeated value is resolved at once; a bracket that stops shrinking is
+    left for the ranking window.
+    """
+    spark = long.sparkSession
+    stuck: set = set()
+    while True:
+        big = [b for b in brackets if b[5] is None and b[6] > limit and b[2] is not None and b[3] is not None
+               and b[2] < b[3] and (b[0], b[1]) not in stuck]
+        if not big:
+            return
+        bdf = spark.createDataFrame([(b[0], b[1], b[2], b[3]) for b in big],
+                                    "measure string, prob double, lo double, hi double")
+        width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
+        bucket = F.least(F.floor((F.col("value") - F.col("lo")) / width).cast("int"), F.lit(buckets - 1))
+        hist = (long.join(F.broadcast(bdf), "measure")
+                .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+                .groupBy("measure", "prob", bucket.alias("bucket"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
+                .collect())
+        per: dict = {}
+        for r in hist:
+            per.setdefault((r["measure"], r["prob"]), []).append((r["bucket"], r["n"], r["vmin"], r["vmax"]))
+        for b in big:
+            rows = sorted(per.get((b[0], b[1]), []))
+            seen = b[4]
+            lo_row = hi_row = None
+            lo_below = None
+            for row in rows:
+                _, n, _, _ = row
+                if lo_row is None and seen + n >= b[7]:
+                    lo_row, lo_below = row, seen
+                if seen + n >= b[8]:
+                    hi_row = row
+                    break
+                seen += n
+            if lo_row is None or hi_row is None:
+                stuck.add((b[0], b[1]))
+                continue
+            if lo_row[2] == lo_row[3] and hi_row[2] == hi_row[3]:
+                b[5] = (lo_row[2], hi_row[2])
+                continue
+            new_lo, new_hi = lo_row[2], hi_row[3]
+            if (new_lo, new_hi) == (b[2], b[3]):
+                stuck.add((b[0], b[1]))
+                continue
+            b[2], b[3], b[4] = new_lo, new_hi, lo_below
+            b[6] = sum(n for _, n, vmin, _ in rows if new_lo <= vmin <= new_hi)
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], *,
-                    accuracy: int = 10_000, direct_limit: int = DIRECT_LIMIT) -> dict:
+                    accuracy: int = 10_000, direct_limit: int = DIRECT_LIMIT,
+                    bracket_limit: int = BRACKET_LIMIT) -> dict:
     """Exact quantiles with linear interpolation of each column's non-NULL values.
 
     Quantile ``p`` of ``n`` sorted values sits at 0-based position ``p * (n - 1)``;
@@ -101,14 +163,28 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], *,
                 lo, below = None, 0
             if upto < r_hi:
                 hi = None
-            fixed.append((c, p, lo, hi, below))
-        brackets = fixed
+            inside = (upto if hi is not None else counts[c]) - below
+            fixed.append([c, p, lo, hi, below, None, inside, r_lo, r_hi])
+        if any(b[6] > bracket_limit for b in fixed):
+            _refine(long, fixed, bracket_limit, REFINE_BUCKETS)
+        for c, p, _, _, _, resolved, *_ in fixed:
+            if resolved is not None:
+                frac = next(t[4] for t in targets if t[0] == c and t[1] == p)
+                result[c][p] = _lerp(resolved[0], resolved[1], frac)
+        done = {(b[0], b[1]) for b in fixed if b[5] is not None}
+        targets = [t for t in targets if (t[0], t[1]) not in done]
+        brackets = [(c, p, lo, hi, below) for c, p, lo, hi, below, resolved, *_ in fixed if resolved is None]
+        if not targets:
+            return result
 
     bdf = spark.createDataFrame(
         [(c, p, lo, hi, below, r_lo, r_hi)
          for (c, p, lo, hi, below), (_, _, r_lo, r_hi, _) in zip(brackets, targets)],
         "measure string, prob double, lo double, hi double, below long, r_lo long, r_hi long",
     )
+    single = [(c, p) for c, p, lo, hi, _ in brackets if lo is not None and lo == hi]
+    if single:
+        bdf = bdf.where(~F.struct("measure", "prob").isin([F.struct(F.lit(c), F.lit(p)) for c, p in single]))
     inside = (
         long.join(F.broadcast(bdf), "measure")
         .where((F.col("lo").isNull() | (F.col("value") >= F.col("lo")))
@@ -124,6 +200,9 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], *,
         .collect()
     )
     fracs = {(c, p): frac for c, p, _, _, frac in targets}
+    for c, p, lo, hi, _ in brackets:
+        if lo is not None and lo == hi:
+            result[c][p] = lo
     for r in picked:
         frac = fracs[(r["measure"], r["prob"])]
         result[r["measure"]][r["prob"]] = _lerp(r["v_lo"], r["v_hi"], frac)

@@ -55,9 +55,7 @@ def incremental_raster_ingest(spark: SparkSession, root: str, out: str | None =
     """
     out = out or job_dir(spark, "incremental_raster_ingest", root)
     ds = DataSet(spark, root)
-    strips = ds.sat_rows.withColumn("__month", F.regexp_extract("source_path", r"Month_([0-9]+)", 1).cast("int"))
-    months = [r["__month"] for r in strips.select("__month").distinct().orderBy("__month").collect()]
-    for m in months:
-        batch = strips.where(F.col("__month") == m).drop("__month")
-        batches.apply_raster_batch(spark, out, f"month-{m:02d}", batch, ds.sat_grids)
+    month = F.format_string("month-%02d", F.regexp_extract("source_path", r"Month_([0-9]+)", 1).cast("int"))
+    for bid in batches.land_batches(ds.sat_rows, out, month):
+        batches.apply_raster_batch(spark, out, bid, batches.landed_batch(spark, out, bid), ds.sat_grids)
     return batches.read_cells(spark, out)

@@ -67,17 +67,18 @@ def upsert_rows(raw: DataFrame) -> DataFrame:
 def merge_readings_batch(spark: SparkSession, root: str, batch_id: str, batch: DataFrame) -> bool:
     """Merge one batch of raw readings into the keyed table at ``root``; False if already merged.
 
-    The table is partitioned by the date of ``ts``; only the dates present in
-    the batch are read and rewritten.
+    The table is partitioned by the date of ``ts``.  Old rows are read only
+    from the dates the batch touches (a semi-join on the batch's dates, which
+    prunes partitions at run time) and only those dates are rewritten.
     """
     if batch_id in committed_batches(spark, root):
         return False
     table = join_path(root, "table")
     rows = upsert_rows(batch).withColumn("slot_date", F.to_date("ts"))
-    dates = [r["slot_date"] for r in rows.select("slot_date").distinct().collect()]
     current = _read_or_none(spark, table)
-    if current is not None and dates:
-        old = current.where(F.col("slot_date").isin(dates)).select(*UPSERT_COLUMNS, "slot_date")
+    if current is not None:
+        dates = rows.select("slot_date").distinct()
+        old = current.join(F.broadcast(dates), "slot_date", "left_semi").select(*UPSERT_COLUMNS, "slot_date")
         rows = rows.unionByName(old)
     merged = latest_version(rows).withColumn("slot_date", F.to_date("ts"))
     staging = join_path(root, "staging", batch_id)
@@ -92,12 +93,28 @@ def read_upserted(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(join_path(root, "table")).select(*UPSERT_COLUMNS)
 
 
+def land_batches(raw: DataFrame, root: str, batch_key) -> list[str]:
+    """Write ``raw`` once into a landing table partitioned by delivery batch; returns the batch ids.
+
+    Each delivery then reads only its own partition instead of filtering the
+    whole input again.
+    """
+    landing = join_path(root, "landing")
+    # A text prefix keeps partition values from being read back as numbers or dates.
+    keyed = raw.withColumn("batch", F.concat(F.lit("batch-"), batch_key.cast("string")))
+    keyed.write.mode("overwrite").partitionBy("batch").parquet(landing)
+    return sorted(r["batch"] for r in raw.sparkSession.read.parquet(landing).select("batch").distinct().collect())
+
+
+def landed_batch(spark: SparkSession, root: str, batch_id: str) -> DataFrame:
+    """The rows of one landed delivery, without the batch column."""
+    return spark.read.parquet(join_path(root, "landing")).where(F.col("batch") == batch_id).drop("batch")
+
+
 def upsert_in_batches(spark: SparkSession, raw: DataFrame, root: str, batch_key) -> DataFrame:
-    """Merge ``raw`` into the keyed table one batch per value of ``batch_key``, in order."""
-    keyed = raw.withColumn("__batch", batch_key)
-    ids = [r["__batch"] for r in keyed.select("__batch").distinct().orderBy("__batch").collect()]
-    for bid in ids:
-        merge_readings_batch(spark, root, str(bid), keyed.where(F.col("__batch") == bid).drop("__batch"))
+    """Merge ``raw`` into the keyed table one delivery per value of ``batch_key``, in order."""
+    for bid in land_batches(raw, root, batch_key):
+        merge_readings_batch(spark, root, bid, landed_batch(spark, root, bid))
     return read_upserted(spark, root)
 
 

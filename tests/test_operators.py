@@ -230,3 +230,18 @@ def test_failure_reasons_in_column_order(spark):
     df = spark.createDataFrame([tuple(row[m] for m in ALL_MEASURES), tuple(clean[m] for m in ALL_MEASURES)], schema)
     got = [r.reasons for r in failure_reasons(df).collect()]
     assert got == ["negative:pm25;nan:no2;nan:vws", ""]
+
+
+@pytest.mark.parametrize("kind", ["spread", "two_values", "heavy_ties"])
+def test_exact_quantiles_with_narrowed_brackets(spark, kind):
+    rng = np.random.default_rng(4)
+    if kind == "spread":
+        a = rng.normal(size=5000)
+    elif kind == "two_values":
+        a = np.array([1.0] * 2500 + [2.0] * 2500)
+    else:
+        a = np.concatenate([np.full(3000, 7.0), rng.normal(size=2000)])
+    df = spark.createDataFrame([(float(x),) for x in a], "a double")
+    q = exact_quantiles(df, ["a"], [0.25, 0.5, 0.75], accuracy=100, direct_limit=0, bracket_limit=10)
+    for p in (0.25, 0.5, 0.75):
+        assert math.isclose(q["a"][p], np.quantile(a, p), rel_tol=1e-12, abs_tol=1e-12)

@@ -118,3 +118,15 @@ def test_stream_restart_gives_same_result(spark, odd, which):
         assert_matches(got, STREAM_DAILY_FIRE_COUNTS_SQL, odd, ["acq_date"])
     else:
         assert_matches(batches.read_upserted(spark, out), UPSERT_STATION_READINGS_SQL, odd, ["monitor_id", "ts"])
+
+
+def test_stream_counts_late_rows_per_date(spark, odd):
+    out = tempfile.mkdtemp(prefix="run-")
+    jobs.stream_daily_site_means(spark, odd, out=out)
+    late = batches.read_keyed(spark, os.path.join(out, "late")).select("date", "late_rows")
+    sql = ("SELECT CAST(ts AS DATE) AS date, count(*) AS late_rows FROM readings "
+           "WHERE received_at >= CAST(CAST(ts AS DATE) + INTERVAL 3 DAY AS TIMESTAMP) GROUP BY 1")
+    assert_matches(late, sql, odd, ["date"])
+    final = spark.read.parquet(os.path.join(out, "final"))
+    mark = spark.read.parquet(os.path.join(data_root(), "odd", "readings.parquet")).agg(F.max("received_at")).first()[0]
+    assert final.where(F.col("close_at") > F.lit(mark)).count() == 0 and final.count() > 0

@@ -83,3 +83,19 @@ def lag_feature(df: DataFrame, keys: list[str], order: str, col: str, out: str,
         return lagged
     wk = Window.partitionBy(*keys)
     return lagged.withColumn(out, F.coalesce(F.col(out), F.median(F.col(out)).over(wk)))
+
+
+def sort_panel(df: DataFrame, keys: list[str], limit: int | None = None) -> DataFrame:
+    """Rows ordered by ``keys`` for export, optionally only the first ``limit`` as a preview."""
+    ordered = df.orderBy(*keys)
+    return ordered.limit(limit) if limit is not None else ordered
+
+
+def union_sources(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of frames aligned by column name; a column a frame lacks is NULL there."""
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

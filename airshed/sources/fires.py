@@ -24,3 +24,21 @@ def write_detections(typed: DataFrame, path: str) -> None:
     (typed.sortWithinPartitions("month")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("month").parquet(path))
+
+
+def read_event_csv(spark, path: str) -> DataFrame:
+    """Fire detections from a headed CSV export, with typed dates, times and power.
+
+    Columns are bound by header name, so exports with another column order
+    read the same.
+    """
+    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    return raw.select(
+        F.col("latitude").cast("double").alias("latitude"),
+        F.col("longitude").cast("double").alias("longitude"),
+        F.to_date("acq_date").alias("acq_date"),
+        F.lpad(F.col("acq_time").cast("string"), 4, "0").alias("acq_time"),
+        *[F.col(c) for c in ("satellite", "confidence") if c in raw.columns],
+        *[F.col(c).cast("double").alias(c) for c in ("bright_ti4", "frp") if c in raw.columns],
+        *[F.col(c) for c in ("daynight",) if c in raw.columns],
+    )

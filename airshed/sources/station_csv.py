@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.columns import ALL_MEASURES
+from airshed.operators.timeseries import union_sources
 
 # Raw CSV headers of the station files and the table column each becomes.
 RAW_HEADERS = {
@@ -80,9 +81,7 @@ def read_station_csv(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX
     if not frames:
         schema = "site string, ts timestamp_ntz, " + ", ".join(f"{m} double" for m in measures)
         return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+    out = union_sources(frames)
     for m in measures:
         if m not in out.columns:
             out = out.withColumn(m, F.lit(None).cast("double"))

@@ -245,3 +245,29 @@ def test_exact_quantiles_with_narrowed_brackets(spark, kind):
     q = exact_quantiles(df, ["a"], [0.25, 0.5, 0.75], accuracy=100, direct_limit=0, bracket_limit=10)
     for p in (0.25, 0.5, 0.75):
         assert math.isclose(q["a"][p], np.quantile(a, p), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_union_by_name_and_sorted_preview(spark):
+    from airshed.operators.timeseries import sort_panel, union_sources
+
+    a = spark.createDataFrame([("B", 2.0)], "site string, pm25 double")
+    b = spark.createDataFrame([(1.0, "A", 3.0)], "rh double, site string, pm25 double")
+    u = union_sources([a, b])
+    assert sorted(u.columns) == ["pm25", "rh", "site"]
+    rows = sort_panel(u, ["site"], limit=1).collect()
+    assert [(r.site, r.pm25, r.rh) for r in rows] == [("A", 3.0, 1.0)]
+
+
+def test_event_csv_binds_columns_by_name(spark, scratch):
+    import os
+
+    from airshed.sources.fires import read_event_csv, typed_detections
+
+    # Made-up detections in a reordered export.
+    with open(os.path.join(scratch, "fires.csv"), "w") as f:
+        f.write("acq_time,frp,longitude,latitude,acq_date,confidence,daynight,satellite,bright_ti4\n")
+        f.write("130,12.5,77.1,28.7,2024-11-02,h,D,N,330.1\n")
+        f.write("2359,,76.0,30.2,2024-12-31,n,N,N,301.0\n")
+    df = typed_detections(read_event_csv(spark, os.path.join(scratch, "fires.csv")))
+    got = sorted((r.acq_date.isoformat(), r.month, r.acq_hour, r.latitude, r.frp) for r in df.collect())
+    assert got == [("2024-11-02", 11, 1, 28.7, 12.5), ("2024-12-31", 12, 23, 30.2, None)]

@@ -91,3 +91,21 @@ SELECT variable, month, "row", col, (CASE WHEN isnan(raw) THEN NULL ELSE raw END
 """
 
 HCHO_HOTSPOT_REPORT_SQL = MONTHLY_HOTSPOT_SUMMARY_SQL
+
+HOTSPOT_FIRE_OVERLAP_SQL = "WITH " + CELLS_CTE + """,
+grids AS (
+  SELECT CAST(regexp_extract(source_path, 'Month_([0-9]+)', 1) AS INTEGER) AS month, x0, y0, dx, dy, width, height
+  FROM sat_grids WHERE regexp_extract(source_path, '([^/]+)/[^/]*$', 1) = 'HCHO'
+),
+located AS (
+  SELECT g.month, CAST(floor((f.latitude - g.y0) / g.dy) AS INTEGER) AS "row",
+         CAST(floor((f.longitude - g.x0) / g.dx) AS INTEGER) AS col, f.frp, g.width, g.height
+  FROM fire_detections f JOIN grids g ON g.month = month(f.acq_date)
+),
+per_pixel AS (
+  SELECT month, "row", col, count(*) AS fires, sum(frp) AS total_frp FROM located
+  WHERE "row" >= 0 AND "row" < height AND col >= 0 AND col < width GROUP BY month, "row", col
+)
+SELECT s.month, s."row", s.col, s.z, coalesce(p.fires, 0) AS fires, coalesce(p.total_frp, 0.0) AS total_frp
+FROM scored s LEFT JOIN per_pixel p USING (month, "row", col) WHERE s.z > 2
+"""

@@ -56,6 +56,8 @@ def incremental_raster_ingest(spark: SparkSession, root: str, out: str | None =
     out = out or job_dir(spark, "incremental_raster_ingest", root)
     ds = DataSet(spark, root)
     month = F.format_string("month-%02d", F.regexp_extract("source_path", r"Month_([0-9]+)", 1).cast("int"))
-    for bid in batches.land_batches(ds.sat_rows, out, month):
-        batches.apply_raster_batch(spark, out, bid, batches.landed_batch(spark, out, bid), ds.sat_grids)
+    ids = batches.land_batches(ds.sat_rows, out, month)
+    landing = spark.read.parquet(join_path(out, "landing"))
+    for bid in ids:
+        batches.apply_raster_batch(spark, out, bid, batches.landed_batch(spark, out, bid, landing), ds.sat_grids)
     return batches.read_cells(spark, out)

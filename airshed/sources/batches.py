@@ -64,14 +64,16 @@ def upsert_rows(raw: DataFrame) -> DataFrame:
         *[nan_to_null(m).alias(m) for m in MEASURES], "received_at")
 
 
-def merge_readings_batch(spark: SparkSession, root: str, batch_id: str, batch: DataFrame) -> bool:
+def merge_readings_batch(spark: SparkSession, root: str, batch_id: str, batch: DataFrame,
+                         done: set[str] | None = None) -> bool:
     """Merge one batch of raw readings into the keyed table at ``root``; False if already merged.
 
     The table is partitioned by the date of ``ts``.  Old rows are read only
     from the dates the batch touches (a semi-join on the batch's dates, which
     prunes partitions at run time) and only those dates are rewritten.
+    ``done`` is the set of committed batch ids when the caller already holds it.
     """
-    if batch_id in committed_batches(spark, root):
+    if batch_id in (done if done is not None else committed_batches(spark, root)):
         return False
     table = join_path(root, "table")
     rows = upsert_rows(batch).withColumn("slot_date", F.to_date("ts"))
@@ -106,15 +108,22 @@ def land_batches(raw: DataFrame, root: str, batch_key) -> list[str]:
     return sorted(r["batch"] for r in raw.sparkSession.read.parquet(landing).select("batch").distinct().collect())
 
 
-def landed_batch(spark: SparkSession, root: str, batch_id: str) -> DataFrame:
-    """The rows of one landed delivery, without the batch column."""
-    return spark.read.parquet(join_path(root, "landing")).where(F.col("batch") == batch_id).drop("batch")
+def landed_batch(spark: SparkSession, root: str, batch_id: str, landing: DataFrame | None = None) -> DataFrame:
+    """The rows of one landed delivery, without the batch column.
+
+    Pass the landing table read once as ``landing`` to skip listing it again.
+    """
+    landing = landing if landing is not None else spark.read.parquet(join_path(root, "landing"))
+    return landing.where(F.col("batch") == batch_id).drop("batch")
 
 
 def upsert_in_batches(spark: SparkSession, raw: DataFrame, root: str, batch_key) -> DataFrame:
     """Merge ``raw`` into the keyed table one delivery per value of ``batch_key``, in order."""
-    for bid in land_batches(raw, root, batch_key):
-        merge_readings_batch(spark, root, bid, landed_batch(spark, root, bid))
+    ids = land_batches(raw, root, batch_key)
+    landing = spark.read.parquet(join_path(root, "landing"))
+    done = committed_batches(spark, root)
+    for bid in ids:
+        merge_readings_batch(spark, root, bid, landed_batch(spark, root, bid, landing), done)
     return read_upserted(spark, root)
 
 

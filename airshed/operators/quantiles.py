@@ -111,8 +111,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], *,
     long = to_long(df, cols).where(F.col("value").isNotNull())
     margin = 4.0 / accuracy
     probes = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
-    aggs = [F.count("value").alias("n")]
-    counts = {r["measure"]: r["n"] for r in long.groupBy("measure").agg(*aggs).collect()}
+    counts = {r["measure"]: r["n"] for r in long.groupBy("measure").agg(F.count("value").alias("n")).collect()}
     total = sum(counts.values())
     result: dict = {c: {"n": counts.get(c, 0)} for c in cols}
 

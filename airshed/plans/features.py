@@ -46,7 +46,7 @@ def fire_counts_by_date(ds: DataSet) -> DataFrame:
 def daily_features(ds: DataSet) -> DataFrame:
     """The daily feature table, one row per (site, date) of the readings."""
     imputed = site_imputed_panel(daily_panel(ds.readings))
-    codes = label_codes(ds.readings, "site", "city_id")
+    codes = label_codes(imputed, "site", "city_id")
     feats = calendar_features(imputed).join(broadcast_if_small(codes), "site", "left")
     feats = feats.join(weather_at_sites(ds), ["site", "date"], "left")
     feats = attach_counts(feats, fire_counts_by_date(ds), "date", "fire_count", fill_zero=True)

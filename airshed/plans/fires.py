@@ -11,9 +11,9 @@ from airshed.operators.layers import magnitude_markers
 from airshed.operators.spatial import sample_strips, site_pixels
 from airshed.operators.stats import pearson, top_k
 from airshed.operators.timeseries import attach_counts, daily_event_counts, monthly_event_counts
-from airshed.sources.fires import typed_detections, write_detections
+from airshed.sources.fires import DETECTION_COLUMNS, typed_detections, write_detections
 from airshed.sources.tables import DataSet
-from airshed.workspace import job_dir, join_path, write_report
+from airshed.workspace import job_dir, join_path, materialize, write_report
 
 # Fire-power seasons: the whole year, the crop-burning peak and the forest-fire peak.
 FIRE_SEASONS = {"year": None, "oct_nov": [10, 11], "mar_may": [3, 4, 5]}
@@ -44,8 +44,8 @@ def daily_fire_counts(spark: SparkSession, root: str) -> DataFrame:
 def monthly_fire_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Detections per month of year; the total is reported."""
     ds = DataSet(spark, root)
-    counts = monthly_event_counts(ds.fire_detections)
-    total = ds.fire_detections.count()
+    counts = materialize(monthly_event_counts(ds.fire_detections))
+    total = counts.agg(F.sum("fire_count")).first()[0] or 0
     out = out or job_dir(spark, "monthly_fire_counts", root)
     write_report(spark, join_path(out, "total"), [{"detections": int(total)}], "detections bigint")
     return counts
@@ -56,8 +56,6 @@ def ingest_fire_detections(spark: SparkSession, root: str, out: str | None = Non
     out = out or job_dir(spark, "ingest_fire_detections", root)
     path = join_path(out, "detections")
     write_detections(typed_detections(DataSet(spark, root).fire_detections), path)
-    from airshed.sources.fires import DETECTION_COLUMNS
-
     return spark.read.parquet(path).select(*DETECTION_COLUMNS)
 
 

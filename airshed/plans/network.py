@@ -18,7 +18,7 @@ from airshed.functions.aqi import aqi_category, pm25_to_aqi
 from airshed.operators.cleaning import label_codes
 from airshed.operators.layers import aqi_markers
 from airshed.operators.ml import mean_baseline_mae, regression_metrics, split_flags
-from airshed.operators.network import NetworkConfig, NetworkModel, fit_network, predict
+from airshed.operators.network import NetworkConfig, NetworkModel, fit_network, predict, scaled_features
 from airshed.operators.spatial import attach_coordinates
 from airshed.operators.stats import histogram, value_counts
 from airshed.plans.satellite import aligned_features, monthly_training
@@ -46,8 +46,6 @@ def train_network(ds: DataSet, cfg: NetworkConfig | None = None) -> tuple[DataFr
                          target_mean=stats["tm"], target_scale=stats["ts"] or 1.0)
     shards = max(1, min(cfg.max_shards, stats["n"] // cfg.rows_per_shard))
     rows = split_flags(train, ["site", "month"], SEED + 1, 0.2, "is_val")
-    from airshed.operators.network import scaled_features
-
     data = scaled_features(rows, model).select(
         F.concat_ws("|", "site", F.col("month").cast("string")).alias("key"), "x",
         ((F.col(TARGET) - F.lit(model.target_mean)) / F.lit(model.target_scale)).alias("y"), "is_val")

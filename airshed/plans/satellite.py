@@ -114,8 +114,8 @@ def attach_coordinates(spark: SparkSession, root: str, strict: bool = False) ->
 
 def parse_geo_points(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """NO2 sample points with longitude and latitude parsed from GeoJSON; failures are reported."""
-    parsed = parse_points(DataSet(spark, root).no2_points).select(
-        "system_index", "lon", "lat", "no2_column", "month")
+    parsed = materialize(parse_points(DataSet(spark, root).no2_points).select(
+        "system_index", "lon", "lat", "no2_column", "month"))
     bad = parsed.where(F.col("lon").isNull()).count()
     out = out or job_dir(spark, "parse_geo_points", root)
     write_report(spark, join_path(out, "unparsed"), [{"unparsed_rows": int(bad)}], "unparsed_rows bigint")

@@ -85,7 +85,7 @@ def monthly_site_means(spark: SparkSession, root: str) -> DataFrame:
 
 def readings_null_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Missing values per readings column, worst first; the total is reported."""
-    profile = null_profile(DataSet(spark, root).readings)
+    profile = materialize(null_profile(DataSet(spark, root).readings))
     total = profile.agg(F.sum("missing")).first()[0] or 0
     out = out or job_dir(spark, "readings_null_profile", root)
     write_report(spark, join_path(out, "total_missing"), [{"total_missing": int(total)}],

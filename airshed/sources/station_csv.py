@@ -65,7 +65,7 @@ def read_station_csv(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX
     for p in paths:
         cols = tuple(spark.read.option("header", True).csv(p).columns)
         groups.setdefault(cols, []).append(p)
-    measures = [m for m in ALL_MEASURES]
+    measures = list(ALL_MEASURES)
     frames = []
     for cols, files in groups.items():
         raw = (spark.read.option("header", True).option("enforceSchema", False).csv(files)

@@ -91,11 +91,7 @@ def daily_means_stream(stream: DataFrame, out: str, allowance_days: int = 3) ->
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batches.upsert_keyed(spark, means_root, f"stream-{batch_id}", batch, ["site", "date"], "period")
-        table = batches.read_keyed(spark, means_root)
-        mark = table.agg(F.max("last_received")).first()[0]
-        if mark is not None:
-            (table.where(F.col("close_at") <= F.lit(mark)).write.mode("overwrite")
-             .parquet(join_path(out, "final")))
+        close_days(spark, out, batch_id, batch)
 
     _run(means.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", join_path(out, "checkpoint_means")))
@@ -111,6 +107,41 @@ def daily_means_stream(stream: DataFrame, out: str, allowance_days: int = 3) ->
          .option("checkpointLocation", join_path(out, "checkpoint_late")))
 
 
+def close_days(spark: SparkSession, out: str, batch_id: int, batch: DataFrame) -> None:
+    """Append the days whose allowance passed during this micro-batch to ``out``/final.
+
+    The mark is the latest received time of the rows kept so far; a day is
+    final once its close is at or before the mark, since a row for it arriving
+    after that would be late.  Each micro-batch writes only the days
+    closed since the previous mark, into its own folder, so a replayed batch
+    rewrites the same rows.
+    """
+    marks_path = join_path(out, "marks")
+    seen = batch.agg(F.max("last_received")).first()[0]
+    try:
+        earlier = spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
+        prev = earlier.agg(F.max("mark")).first()[0]
+    except Exception:
+        prev = None
+    mark = max([m for m in (prev, seen) if m is not None], default=None)
+    if mark is None:
+        return
+    (spark.createDataFrame([(batch_id, mark)], "batch_id long, mark timestamp_ntz")
+     .write.mode("overwrite").parquet(join_path(marks_path, f"batch={batch_id}")))
+    if prev is not None and mark <= prev:
+        return
+    table = batches.read_keyed(spark, join_path(out, "means"))
+    closing = table.where(F.col("close_at") <= F.lit(mark))
+    if prev is not None:
+        closing = closing.where(F.col("close_at") > F.lit(prev))
+    closing.write.mode("overwrite").parquet(join_path(out, "final", f"batch={batch_id}"))
+
+
+def read_final_days(spark: SparkSession, out: str) -> DataFrame:
+    """Days whose 48-hour allowance has passed, as emitted so far."""
+    return spark.read.parquet(join_path(out, "final")).drop("batch")
+
+
 def read_daily_means(spark: SparkSession, out: str) -> DataFrame:
     table = batches.read_keyed(spark, join_path(out, "means"))
     if table is None:

@@ -127,6 +127,9 @@ def test_stream_counts_late_rows_per_date(spark, odd):
     sql = ("SELECT CAST(ts AS DATE) AS date, count(*) AS late_rows FROM readings "
            "WHERE received_at >= CAST(CAST(ts AS DATE) + INTERVAL 3 DAY AS TIMESTAMP) GROUP BY 1")
     assert_matches(late, sql, odd, ["date"])
-    final = spark.read.parquet(os.path.join(out, "final"))
-    mark = spark.read.parquet(os.path.join(data_root(), "odd", "readings.parquet")).agg(F.max("received_at")).first()[0]
-    assert final.where(F.col("close_at") > F.lit(mark)).count() == 0 and final.count() > 0
+    final = jobs.read_final_days(spark, out)
+    keyed = batches.read_keyed(spark, os.path.join(out, "means"))
+    mark = keyed.agg(F.max("last_received")).first()[0]
+    assert final.select("site", "date").distinct().count() == final.count() > 0
+    assert final.count() == keyed.where(F.col("close_at") <= F.lit(mark)).count()
+    assert final.where(F.col("close_at") > F.lit(mark)).count() == 0

@@ -63,9 +63,11 @@ def stream_readings_upsert(spark: SparkSession, root: str, out: str | None = Non
 # ------------------------------------------------------------ daily site means
 
 
-def daily_means_stream(stream: DataFrame, out: str, allowance_days: int = 3) -> None:
+def daily_means_stream(stream: DataFrame, out: str, allowance_days: int = 3, disorder_days: int = 1) -> None:
     """Daily means per site, leaving out rows received on or after date + ``allowance_days``.
 
+    Rows are expected in received order, as a collector delivers them.
+
     Exact repeats count once.  Each day's running values are upserted into
     ``out``/means; ``out``/final holds the days whose allowance has passed by
     the latest received row; ``out``/late counts left-out rows per date.
@@ -78,8 +80,9 @@ def daily_means_stream(stream: DataFrame, out: str, allowance_days: int = 3) ->
     kept = tagged.where(F.col("received_at") < F.col("close_at"))
     # A kept row always arrives before its day closes, so with rows arriving in
     # received order nothing kept is ever behind a watermark that trails the
-    # latest close by the allowance; state of closed days is then dropped.
-    deduped = (kept.withWatermark("close_wm", f"{allowance_days} days")
+    # latest close by the allowance; ``disorder_days`` more tolerate files that
+    # arrive slightly out of order.  State of closed days is then dropped.
+    deduped = (kept.withWatermark("close_wm", f"{allowance_days + disorder_days} days")
                .dropDuplicates([c for c in stream.columns] + ["close_wm"]))
     means = deduped.groupBy("site", "date", "close_wm").agg(
         F.count(F.lit(1)).alias("n_readings"),

@@ -82,13 +82,16 @@ def _split_into_files(df, folder, key, n):
 
 
 def _stage(paths, upto, source):
-    for p in paths[:upto]:
+    """Deliver the first ``upto`` files, stamping increasing modification times so they arrive in order."""
+    base = 1_700_000_000
+    for i, p in enumerate(paths[:upto]):
         for name in os.listdir(p):
             if name.endswith(".parquet"):
                 target = os.path.join(source, os.path.basename(p) + ".parquet")
                 if not os.path.exists(target):
                     with open(os.path.join(p, name), "rb") as fin, open(target, "wb") as fout:
                         fout.write(fin.read())
+                    os.utime(target, (base + 60 * i, base + 60 * i))
 
 
 @pytest.mark.parametrize("which", ["means", "fires", "upsert"])

@@ -116,5 +116,6 @@ def judge_urls(df: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crawl rules' verdict on the URL of every page."""
-    rules = spark.createDataFrame(CRAWL_RULES, "host string, path string, verdict string")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in CRAWL_RULES))
+    rules = spark.range(1).select(F.inline(listed)).toDF("host", "path", "verdict")
     return judge_urls(read_table(spark, tables_dir, "pages"), rules)

@@ -1,0 +1,39 @@
+"""Connected components of a link table, for graphs that fit no single machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airshed.workspace import materialize
+
+
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """Give every end ``a`` of (a, b) the smallest of its own name and its neighbours'."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+    return edges.join(least, "a")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); the component is its smallest node.
+
+    Large-star and small-star steps by turns: neighbours are hung on the smallest
+    node around, so paths halve in every round.  A popular node's neighbours are
+    joined, not gathered, so adaptive execution can split them.
+    """
+    edges = materialize(links.filter("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _to_smallest(both).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        small = _to_smallest(large)
+        edges = materialize(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
+                            .unionByName(small.select("a", F.col("m").alias("b")))
+                            .filter("a <> b").distinct())
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -86,13 +86,25 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def drop_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay: one per group of equal texts.
+def drop_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` that stay, one per group of equal texts, with all columns.
 
-    Rows that repeat an id and text are told apart by nothing, so all but one go.
+    Rows that share both id and text differ in nothing that could choose between
+    them, so any one of them stays.
     """
-    gone = mark_duplicates(docs).filter(~F.col("kept")).select("id", "digest")
-    keyed = docs.withColumn("_digest", F.unhex(F.sha2(normalised(F.col("text")).cast("binary"), 256)))
-    left = keyed.join(gone, keyed["doc_id"].eqNullSafe(gone["id"])
-                      & (keyed["_digest"] == gone["digest"]), "left_anti")
-    return left.drop("_digest")
+    marked = mark_duplicates(df, id_col, text_col)
+    gone = marked.filter("NOT kept").select("id", "length", "digest").distinct()
+    repeated = marked.filter("kept").groupBy("id", "length", "digest").count().filter("count > 1").drop("count")
+    key = F.struct(F.col(id_col).alias("id"), F.coalesce(F.length(text_col), F.lit(0)).alias("length"),
+                   F.unhex(F.sha2(normalised(F.col(text_col)).cast("binary"), 256)).alias("digest"))
+    keyed = df.withColumn("_key", key)
+
+    def same(other: DataFrame):
+        return (keyed["_key.id"].eqNullSafe(other["id"]) & (keyed["_key.length"] == other["length"])
+                & (keyed["_key.digest"] == other["digest"]))
+
+    left = keyed.join(gone, same(gone), "left_anti")
+    if repeated.isEmpty():
+        return left.drop("_key")
+    again = left.join(repeated, same(repeated), "left_semi").dropDuplicates(["_key"])
+    return left.join(repeated, same(repeated), "left_anti").unionByName(again).drop("_key")

@@ -39,7 +39,7 @@ def test_corpus(spark, sf01):
 
 def test_dropping_keeps_one_row_of_each_group(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
-    left = exact_dedup.drop_duplicates(spark, docs)
+    left = exact_dedup.drop_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == sorted(
         min(g)[1] for g in plain_groups(docs.collect()).values())

@@ -16,6 +16,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _spread(low: float, high: float) -> tuple[float, float]:
+    """The range itself, or a tenth more to each side of a single value (0.1 around zero)."""
+    if high > low:
+        return low, high
+    margin = 0.1 * abs(low) or 0.1
+    return low - margin, high + margin
+
+
 @dataclass(frozen=True)
 class HexGrid:
     """The padded extent and cell sizes of one hexagon grid."""
@@ -27,8 +35,8 @@ class HexGrid:
 
     @classmethod
     def over_extent(cls, xmin: float, xmax: float, ymin: float, ymax: float, gridsize: int) -> "HexGrid":
-        if xmax == xmin or ymax == ymin:
-            raise ValueError("hexagon grid needs points spread over both axes")
+        xmin, xmax = _spread(xmin, xmax)
+        ymin, ymax = _spread(ymin, ymax)
         nx = gridsize
         ny = int(nx / math.sqrt(3))
         pad = 1e-9 * (xmax - xmin)

@@ -11,8 +11,8 @@ from airshed.functions.hexbin import HexGrid, hex_centre
 def hex_grid(points: DataFrame, x: str, y: str, gridsize: int) -> HexGrid:
     """The hexagon grid over the extent of the points (one small aggregate)."""
     xmin, xmax, ymin, ymax = points.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
-    if xmin is None:
-        raise ValueError("no points to bin")
+    if xmin is None:  # no points: any grid gives no rows
+        xmin = xmax = ymin = ymax = 0.0
     return HexGrid.over_extent(xmin, xmax, ymin, ymax, gridsize)
 
 

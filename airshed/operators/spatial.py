@@ -132,7 +132,7 @@ def attach_coordinates(df: DataFrame, sites: DataFrame, strict: bool = False) ->
     out = df.join(coords, "site", "left")
     if strict:
         unknown = [r["site"] for r in out.where(F.col("lat").isNull() & F.col("site").isNotNull())
-                   .select("site").distinct().limit(50).collect()]
+                   .select("site").distinct().collect()]
         if unknown:
             raise ValueError(f"unknown sites: {', '.join(sorted(unknown))}")
     return out

@@ -40,7 +40,7 @@ def upsert_station_readings(spark: SparkSession, root: str, out: str | None = No
 
     Batches are the readings received in one period (``batch_by`` is a date
     pattern of ``received_at``; ``yyyy-MM-dd`` gives daily deliveries).  A
-    rerun resumes after the last logged batch and leaves the table unchanged.
+    rerun merges only batches that are new or have changed since.
     """
     out = out or job_dir(spark, "upsert_station_readings", root)
     raw = DataSet(spark, root).readings
@@ -56,8 +56,7 @@ def incremental_raster_ingest(spark: SparkSession, root: str, out: str | None =
     out = out or job_dir(spark, "incremental_raster_ingest", root)
     ds = DataSet(spark, root)
     month = F.format_string("month-%02d", F.regexp_extract("source_path", r"Month_([0-9]+)", 1).cast("int"))
-    ids = batches.land_batches(ds.sat_rows, out, month)
-    landing = spark.read.parquet(join_path(out, "landing"))
-    for bid in ids:
-        batches.apply_raster_batch(spark, out, bid, batches.landed_batch(spark, out, bid, landing), ds.sat_grids)
+    cells = join_path(out, "cells")
+    for batch_id, mark in batches.changed_batches(spark, ds.sat_rows, out, cells, month).items():
+        batches.apply_raster_batch(spark, out, batch_id, batches.landed_batch(spark, out, batch_id), ds.sat_grids, mark=mark)
     return batches.read_cells(spark, out)

@@ -1,10 +1,13 @@
-"""Batch-by-batch merges into partitioned tables, safe to rerun and restart.
+"""Batch-by-batch merges into partitioned tables, safe to stop, rerun and restart.
 
-Each merge rewrites only the partitions its batch touches and then records
-the batch id in a log beside the table.  A restarted run skips logged
-batches; a batch merged again, or a run that stopped half way through a
-rewrite, leaves the same final table because every merge is a deterministic
-function of the old rows and the batch.
+A merge writes the partitions that its batch touches into a new version folder
+and then publishes the folder with one log entry.  Readers take the newest
+published version of each partition, so nothing is replaced before its successor
+is complete, and a folder that a stopped run left behind is never read.
+
+The log also holds each delivery's row count and content hash.  A delivery that
+has grown or changed is merged again; merging the same rows twice gives the same
+table.
 """
 
 from __future__ import annotations
@@ -29,17 +32,47 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def committed_batches(spark: SparkSession, root: str) -> set[str]:
-    """Ids of the batches already merged into the table at ``root``."""
+LOG_SCHEMA = "batch_id string, version long, mark string"
+
+
+def _log(spark: SparkSession, root: str) -> list:
     log = _read_or_none(spark, join_path(root, "batches"))
-    return set() if log is None else {r["batch_id"] for r in log.select("batch_id").collect()}
+    return [] if log is None else sorted(log.select("batch_id", "version", "mark").collect(), key=lambda r: r["version"])
+
+
+def committed_batches(spark: SparkSession, root: str) -> dict[str, str | None]:
+    """The batches merged into the table at ``root``, each with the mark of its last merge."""
+    return {r["batch_id"]: r["mark"] for r in _log(spark, root)}
 
 
-def _commit(spark: SparkSession, root: str, batch_id: str) -> None:
-    (spark.createDataFrame([(batch_id,)], "batch_id string")
+def publish(spark: SparkSession, root: str, batch_id: str, rows: DataFrame, by: list[str],
+            mark: str | None = None) -> None:
+    """Make ``rows`` the whole content of the partitions of ``by`` that they touch."""
+    version = max((r["version"] for r in _log(spark, root)), default=0) + 1
+    write_partitioned(rows, join_path(root, "table", f"version={version}"), by)
+    (spark.createDataFrame([(batch_id, version, mark)], LOG_SCHEMA).coalesce(1)
      .write.mode("append").parquet(join_path(root, "batches")))
 
 
+def read_published(spark: SparkSession, root: str, by: list[str]) -> DataFrame | None:
+    """The newest published version of every partition; None before the first one."""
+    versions = [r["version"] for r in _log(spark, root)]
+    table = _read_or_none(spark, join_path(root, "table")) if versions else None
+    if table is None:
+        return None
+    table = table.where(F.col("version").isin(versions))
+    newest = table.groupBy(*by).agg(F.max("version").alias("version"))
+    return table.join(newest, [*by, "version"]).drop("version")
+
+
+def _old_rows(spark: SparkSession, root: str, rows: DataFrame, by: str) -> DataFrame | None:
+    """The published rows of the partitions that ``rows`` touch (few: the calendar bounds them)."""
+    current = read_published(spark, root, [by])
+    if current is None:
+        return None
+    return current.where(F.col(by).isin([r[by] for r in rows.select(by).distinct().collect()]))
+
+
 # ---------------------------------------------------------------- readings
 
 
@@ -65,65 +98,56 @@ def upsert_rows(raw: DataFrame) -> DataFrame:
 
 
 def merge_readings_batch(spark: SparkSession, root: str, batch_id: str, batch: DataFrame,
-                         done: set[str] | None = None) -> bool:
+                         mark: str | None = None) -> bool:
     """Merge one batch of raw readings into the keyed table at ``root``; False if already merged.
 
-    The table is partitioned by the date of ``ts``.  Old rows are read only
-    from the dates the batch touches (a semi-join on the batch's dates, which
-    prunes partitions at run time) and only those dates are rewritten.
-    ``done`` is the set of committed batch ids when the caller already holds it.
+    The table is partitioned by the date of ``ts``; only the dates of the batch
+    are read and written.  A batch with another ``mark`` than before is merged again.
     """
-    if batch_id in (done if done is not None else committed_batches(spark, root)):
+    done = committed_batches(spark, root)
+    if batch_id in done and done[batch_id] == mark:
         return False
-    table = join_path(root, "table")
     rows = upsert_rows(batch).withColumn("slot_date", F.to_date("ts"))
-    current = _read_or_none(spark, table)
-    if current is not None:
-        dates = rows.select("slot_date").distinct()
-        old = current.join(F.broadcast(dates), "slot_date", "left_semi").select(*UPSERT_COLUMNS, "slot_date")
+    old = _old_rows(spark, root, rows, "slot_date")
+    if old is not None:
         rows = rows.unionByName(old)
-    merged = latest_version(rows).withColumn("slot_date", F.to_date("ts"))
-    staging = join_path(root, "staging", batch_id)
-    merged.write.mode("overwrite").parquet(staging)
-    write_partitioned(spark.read.parquet(staging), table, ["slot_date"], dynamic=True)
-    _commit(spark, root, batch_id)
+    publish(spark, root, batch_id, latest_version(rows).withColumn("slot_date", F.to_date("ts")), ["slot_date"], mark)
     return True
 
 
 def read_upserted(spark: SparkSession, root: str) -> DataFrame:
     """The keyed readings table in its output columns."""
-    return spark.read.parquet(join_path(root, "table")).select(*UPSERT_COLUMNS)
+    return read_published(spark, root, ["slot_date"]).select(*UPSERT_COLUMNS)
 
 
-def land_batches(raw: DataFrame, root: str, batch_key) -> list[str]:
-    """Write ``raw`` once into a landing table partitioned by delivery batch; returns the batch ids.
+def changed_batches(spark: SparkSession, raw: DataFrame, root: str, log_root: str, batch_key) -> dict[str, str]:
+    """Deliveries that the log lacks or knows with other content: id and mark.
 
-    Each delivery then reads only its own partition instead of filtering the
-    whole input again.
+    Their rows are written to a landing table partitioned by delivery; the rest
+    of the input is only read for its hash.
     """
-    landing = join_path(root, "landing")
     # A text prefix keeps partition values from being read back as numbers or dates.
     keyed = raw.withColumn("batch", F.concat(F.lit("batch-"), batch_key.cast("string")))
-    keyed.write.mode("overwrite").partitionBy("batch").parquet(landing)
-    return sorted(r["batch"] for r in raw.sparkSession.read.parquet(landing).select("batch").distinct().collect())
-
+    content = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
+    marks = {r["batch"]: f"{r['n']}:{r['content']}" for r in
+             keyed.groupBy("batch").agg(F.count("*").alias("n"), content.alias("content")).collect()}
+    done = committed_batches(spark, log_root)
+    changed = {b: m for b, m in sorted(marks.items()) if done.get(b) != m}
+    if changed:
+        (keyed.where(F.col("batch").isin(list(changed))).write.mode("overwrite")
+         .partitionBy("batch").parquet(join_path(root, "landing")))
+    return changed
 
-def landed_batch(spark: SparkSession, root: str, batch_id: str, landing: DataFrame | None = None) -> DataFrame:
-    """The rows of one landed delivery, without the batch column.
 
-    Pass the landing table read once as ``landing`` to skip listing it again.
-    """
-    landing = landing if landing is not None else spark.read.parquet(join_path(root, "landing"))
-    return landing.where(F.col("batch") == batch_id).drop("batch")
+def landed_batch(spark: SparkSession, root: str, batch_id: str) -> DataFrame:
+    """The rows of one landed delivery, without the batch column."""
+    return spark.read.parquet(join_path(root, "landing")).where(F.col("batch") == batch_id).drop("batch")
 
 
 def upsert_in_batches(spark: SparkSession, raw: DataFrame, root: str, batch_key) -> DataFrame:
     """Merge ``raw`` into the keyed table one delivery per value of ``batch_key``, in order."""
-    ids = land_batches(raw, root, batch_key)
-    landing = spark.read.parquet(join_path(root, "landing"))
-    done = committed_batches(spark, root)
-    for bid in ids:
-        merge_readings_batch(spark, root, bid, landed_batch(spark, root, bid, landing), done)
+    for batch_id, mark in changed_batches(spark, raw, root, root, batch_key).items():
+        merge_readings_batch(spark, root, batch_id, landed_batch(spark, root, batch_id), mark)
     return read_upserted(spark, root)
 
 
@@ -131,22 +155,23 @@ def upsert_in_batches(spark: SparkSession, raw: DataFrame, root: str, batch_key)
 
 
 def apply_raster_batch(spark: SparkSession, root: str, batch_id: str, strips: DataFrame,
-                       sat_grids: DataFrame, band: int = 1) -> bool:
-    """Load the files of one delivery into the cell table; False if already applied.
+                       sat_grids: DataFrame, band: int = 1, mark: str | None = None) -> bool:
+    """Load the files of one delivery into the cell table; False if already applied with this ``mark``.
 
     Only the (variable, month) partitions of the delivered files are
     replaced; a file delivered again replaces its partition instead of adding
     rows.  The batch fails when a file's grid differs from the grid already
     stored for its variable.
     """
-    if batch_id in committed_batches(spark, root):
+    done = committed_batches(spark, join_path(root, "cells"))
+    if batch_id in done and done[batch_id] == mark:
         return False
     b = band_strips(strips, band)
     grids = grid_table(sat_grids)
     check_strips_have_grids(b, grids)
     files = b.select("source_path").distinct()
     new_grids = grids.join(files, "source_path").select("variable", "month", *GRID_COLUMNS)
-    stored = _read_or_none(spark, join_path(root, "grids"))
+    stored = read_published(spark, join_path(root, "grids"), ["variable", "month"])
     incoming = new_grids.select("variable", *GRID_COLUMNS).distinct()
     known = (stored.select("variable", *GRID_COLUMNS).distinct()
              if stored is not None else None)
@@ -154,14 +179,15 @@ def apply_raster_batch(spark: SparkSession, root: str, batch_id: str, strips: Da
     clash = both.groupBy("variable").count().where(F.col("count") > 1).collect()
     if clash:
         raise ValueError(f"batch {batch_id}: grid differs for {[r['variable'] for r in clash]}")
-    write_partitioned(explode_cells(b), join_path(root, "cells"), ["variable", "month"], dynamic=True)
-    write_partitioned(new_grids, join_path(root, "grids"), ["variable", "month"], dynamic=True)
-    _commit(spark, root, batch_id)
+    # The cells' log is written last, so a stopped delivery is loaded again as a whole.
+    publish(spark, join_path(root, "grids"), batch_id, new_grids, ["variable", "month"], mark)
+    publish(spark, join_path(root, "cells"), batch_id, explode_cells(b), ["variable", "month"], mark)
     return True
 
 
 def read_cells(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(join_path(root, "cells")).select("variable", "month", "row", "col", "value")
+    cells = read_published(spark, join_path(root, "cells"), ["variable", "month"])
+    return cells.select("variable", "month", "row", "col", "value")
 
 
 # ---------------------------------------------------------------- keyed tables
@@ -175,23 +201,14 @@ def upsert_keyed(spark: SparkSession, root: str, batch_id: str, rows: DataFrame,
     twice leaves the table unchanged.  With ``partition_col`` only the
     partitions the batch touches are read and rewritten.
     """
-    table = join_path(root, "table")
-    current = _read_or_none(spark, table)
-    merged = rows
-    if current is not None:
-        old = current.select(*rows.columns)
-        if partition_col is not None:
-            parts = [r[partition_col] for r in rows.select(partition_col).distinct().collect()]
-            old = old.where(F.col(partition_col).isin(parts))
-        merged = rows.unionByName(old.join(rows.select(*keys), keys, "left_anti"))
-    staging = join_path(root, "staging", batch_id)
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    if partition_col is not None:
-        write_partitioned(staged, table, [partition_col], dynamic=True)
-    else:
-        staged.write.mode("overwrite").parquet(table)
-
-
-def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
-    return _read_or_none(spark, join_path(root, "table"))
+    part = partition_col or "part"
+    incoming = rows if partition_col else rows.withColumn(part, F.lit(0))
+    old = _old_rows(spark, root, incoming, part)
+    if old is not None:
+        incoming = incoming.unionByName(old.join(rows.select(*keys), keys, "left_anti").select(*incoming.columns))
+    publish(spark, root, batch_id, incoming, [part])
+
+
+def read_keyed(spark: SparkSession, root: str, partition_col: str | None = None) -> DataFrame | None:
+    table = read_published(spark, root, [partition_col or "part"])
+    return table if table is None or partition_col else table.drop("part")

@@ -34,11 +34,11 @@ def read_event_csv(spark, path: str) -> DataFrame:
     """
     raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     return raw.select(
-        F.col("latitude").cast("double").alias("latitude"),
-        F.col("longitude").cast("double").alias("longitude"),
-        F.to_date("acq_date").alias("acq_date"),
+        F.col("latitude").try_cast("double").alias("latitude"),
+        F.col("longitude").try_cast("double").alias("longitude"),
+        F.col("acq_date").try_cast("date").alias("acq_date"),
         F.lpad(F.col("acq_time").cast("string"), 4, "0").alias("acq_time"),
         *[F.col(c) for c in ("satellite", "confidence") if c in raw.columns],
-        *[F.col(c).cast("double").alias(c) for c in ("bright_ti4", "frp") if c in raw.columns],
+        *[F.col(c).try_cast("double").alias(c) for c in ("bright_ti4", "frp") if c in raw.columns],
         *[F.col(c) for c in ("daynight",) if c in raw.columns],
     )

@@ -21,6 +21,7 @@ def export_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
     """
     (df.orderBy(*order).write.mode("overwrite")
      .option("header", True).option("nullValue", "").option("emptyValue", "\"\"")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

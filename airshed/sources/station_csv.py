@@ -71,7 +71,7 @@ def read_station_csv(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX
         raw = (spark.read.option("header", True).option("enforceSchema", False).csv(files)
                .select("*", F.col("_metadata.file_name").alias("__file")))
         keep = [c for c in cols if c in headers]
-        typed = [F.col(_quote(c)).cast("double").alias(headers[c]) for c in keep if headers[c] != "ts"]
+        typed = [F.col(_quote(c)).try_cast("double").alias(headers[c]) for c in keep if headers[c] != "ts"]
         ts_raw = [c for c in keep if headers[c] == "ts"]
         ts = (F.to_timestamp_ntz(F.col(_quote(ts_raw[0])), F.lit(ts_format)) if ts_format
               else F.to_timestamp_ntz(F.col(_quote(ts_raw[0])))) if ts_raw else F.lit(None).cast("timestamp_ntz")

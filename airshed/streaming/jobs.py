@@ -16,10 +16,13 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def file_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching ``name_glob``)."""
+    """Parquet files arriving in ``folder``, or in the one named by ``name_glob`` there.
+
+    ``name_glob`` may match a single file or a folder of files, as tables are stored.
+    """
     reader = spark.readStream.schema(schema)
     if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
+        folder = join_path(folder, name_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -56,7 +59,7 @@ def stream_readings_upsert(spark: SparkSession, root: str, out: str | None = Non
     """Keyed readings table maintained from the readings stream; latest version per slot."""
     out = out or job_dir(spark, "stream_readings_upsert", root)
     schema = read_table(spark, root, "readings").schema
-    readings_upsert_stream(file_stream(spark, root, schema, "readings.parquet", files_per_batch), out)
+    readings_upsert_stream(file_stream(spark, root, schema, "readings.parque[t]", files_per_batch), out)
     return batches.read_upserted(spark, out)
 
 
@@ -133,7 +136,7 @@ def close_days(spark: SparkSession, out: str, batch_id: int, batch: DataFrame) -
      .write.mode("overwrite").parquet(join_path(marks_path, f"batch={batch_id}")))
     if prev is not None and mark <= prev:
         return
-    table = batches.read_keyed(spark, join_path(out, "means"))
+    table = batches.read_keyed(spark, join_path(out, "means"), "period")
     closing = table.where(F.col("close_at") <= F.lit(mark))
     if prev is not None:
         closing = closing.where(F.col("close_at") > F.lit(prev))
@@ -146,7 +149,7 @@ def read_final_days(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_daily_means(spark: SparkSession, out: str) -> DataFrame:
-    table = batches.read_keyed(spark, join_path(out, "means"))
+    table = batches.read_keyed(spark, join_path(out, "means"), "period")
     if table is None:
         return spark.createDataFrame(
             [], "site string, date date, n_readings bigint, pm25_mean double, pm10_mean double, "
@@ -159,7 +162,7 @@ def stream_daily_site_means(spark: SparkSession, root: str, out: str | None = No
     """Streaming daily means per site with a 48-hour allowance after each day ends."""
     out = out or job_dir(spark, "stream_daily_site_means", root)
     schema = read_table(spark, root, "readings").schema
-    daily_means_stream(file_stream(spark, root, schema, "readings.parquet", files_per_batch), out)
+    daily_means_stream(file_stream(spark, root, schema, "readings.parque[t]", files_per_batch), out)
     return read_daily_means(spark, out)
 
 
@@ -188,7 +191,7 @@ def stream_daily_fire_counts(spark: SparkSession, root: str, out: str | None = N
     """Running count of distinct fire detections per acquisition date."""
     out = out or job_dir(spark, "stream_daily_fire_counts", root)
     schema = read_table(spark, root, "fire_detections").schema
-    fire_counts_stream(file_stream(spark, root, schema, "fire_detections.parquet", files_per_batch), out)
+    fire_counts_stream(file_stream(spark, root, schema, "fire_detections.parque[t]", files_per_batch), out)
     table = batches.read_keyed(spark, out)
     if table is None:
         return spark.createDataFrame([], "acq_date date, fires bigint")

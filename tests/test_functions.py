@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import aqi_category, aqi_color, decimal_text, pm25_category, pm25_to_aqi
 from airshed.functions.hexbin import HexGrid, hex_centre
+from airshed.operators.hexbins import hexbin_sums
 
 
 def test_aqi_breakpoints_and_open_ends(spark):
@@ -70,9 +71,13 @@ def test_hex_centre_matches_brute_force_nearest_centre(spark):
         assert math.isclose(r.h.hex_x, bx, abs_tol=1e-9) and math.isclose(r.h.hex_y, by, abs_tol=1e-9)
 
 
-def test_hex_grid_rejects_zero_width_extent():
-    with pytest.raises(ValueError):
-        HexGrid.over_extent(1.0, 1.0, 0.0, 2.0, 60)
+def test_hex_grid_widens_a_zero_width_extent(spark):
+    for value in (0.0, 1.0, -77.5):
+        g = HexGrid.over_extent(value, value, 0.0, 2.0, 60)
+        assert g.xmin < value < g.xmin + 60 * g.sx
+    one = spark.createDataFrame([(77.0, 28.0, 5.0)], "longitude double, latitude double, frp double")
+    assert [r.detections for r in hexbin_sums(one, "frp").collect()] == [1]
+    assert hexbin_sums(one.limit(0), "frp").count() == 0
 
 
 def test_nan_and_null_leave_functions_null(spark):

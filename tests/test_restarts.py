@@ -131,8 +131,35 @@ def test_stream_counts_late_rows_per_date(spark, odd):
            "WHERE received_at >= CAST(CAST(ts AS DATE) + INTERVAL 3 DAY AS TIMESTAMP) GROUP BY 1")
     assert_matches(late, sql, odd, ["date"])
     final = jobs.read_final_days(spark, out)
-    keyed = batches.read_keyed(spark, os.path.join(out, "means"))
+    keyed = batches.read_keyed(spark, os.path.join(out, "means"), "period")
     mark = keyed.agg(F.max("last_received")).first()[0]
     assert final.select("site", "date").distinct().count() == final.count() > 0
     assert final.count() == keyed.where(F.col("close_at") <= F.lit(mark)).count()
     assert final.where(F.col("close_at") > F.lit(mark)).count() == 0
+
+
+def test_grown_and_changed_deliveries_arrive(spark, odd, scratch):
+    """Later rows of a known month, a corrected raster file, and a folder a stopped run left behind."""
+    raw = DataSet(spark, odd).readings
+    month = F.date_format("received_at", "yyyy-MM")
+    batches.upsert_in_batches(spark, raw.where("monitor_id % 3 > 0"), scratch, month)
+    # Made up for the test: half a version that was never published.
+    batches.write_partitioned(batches.upsert_rows(raw.limit(5)).withColumn("slot_date", F.to_date("ts")),
+                              os.path.join(scratch, "table", "version=99999"), ["slot_date"])
+    assert_matches(batches.upsert_in_batches(spark, raw, scratch, month), UPSERT_STATION_READINGS_SQL, odd, ["monitor_id", "ts"])
+    assert batches.changed_batches(spark, raw, scratch, scratch, month) == {}
+
+    strips, grids = DataSet(spark, odd).sat_rows, DataSet(spark, odd).sat_grids
+    out, one = os.path.join(scratch, "rasters"), F.lit("all")
+    for delivery in (strips.where("row % 2 = 0"), strips):
+        for b, mark in batches.changed_batches(spark, delivery, out, os.path.join(out, "cells"), one).items():
+            assert batches.apply_raster_batch(spark, out, b, batches.landed_batch(spark, out, b), grids, mark=mark)
+    assert_matches(batches.read_cells(spark, out), INGEST_RASTER_CELLS_SQL, odd, ["variable", "month", "row", "col"])
+
+
+@pytest.mark.parametrize("table,job,sql,keys", [
+    ("readings", jobs.stream_readings_upsert, UPSERT_STATION_READINGS_SQL, ["monitor_id", "ts"]),
+    ("fire_detections", jobs.stream_daily_fire_counts, STREAM_DAILY_FIRE_COUNTS_SQL, ["acq_date"])])
+def test_streams_read_folder_tables(spark, odd, scratch, table, job, sql, keys):
+    DataSet(spark, odd).table(table).repartition(6).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    assert_matches(job(spark, scratch, out=os.path.join(scratch, "out")), sql, odd, keys)

@@ -67,17 +67,18 @@ def repeated_words(text_words: Column) -> Column:
         F.size(F.array_distinct(h)) < F.size(h), covered(h))), F.lit(0)).cast("long")
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """The figures that the rules compare, as expressions over a text."""
+def measures(text: Column, text_words: Column | None = None) -> dict[str, Column]:
+    """The figures that the rules compare, as expressions over a text and its words, if already split."""
     text = F.coalesce(text, F.lit(""))
+    text_words = words(text) if text_words is None else text_words
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return {
-        "n_words": F.size(words(text)).cast("long"),
+        "n_words": F.size(text_words).cast("long"),
         "word_chars": F.length(F.regexp_replace(text, SPACE, "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": let(words(text), repeated_words),
+        "n_repeat_words": let(text_words, repeated_words),
     }
 
 
@@ -133,8 +134,12 @@ def first_rejection(rules: list[Rule], order: list[str]) -> Column:
 
 def keep_good_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows whose text no rule rejects, with all their columns."""
-    rules = text_rules(measures(F.col(text_col)))
-    return df.filter(first_rejection(rules, order_rules(df, rules, text_col)).isNull())
+    text = F.col(text_col)
+    order = order_rules(df, text_rules(measures(text)), text_col)
+    # Several rules look at the words, so they are split once for all.
+    rejected_by = let(words(F.coalesce(text, F.lit(""))),
+                      lambda w: first_rejection(text_rules(measures(text, w)), order))
+    return df.filter(rejected_by.isNull())
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

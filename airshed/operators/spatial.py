@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.columns import SATELLITE_COLUMNS, SATELLITE_VARIABLES
@@ -136,3 +138,38 @@ def attach_coordinates(df: DataFrame, sites: DataFrame, strict: bool = False) ->
         if unknown:
             raise ValueError(f"unknown sites: {', '.join(sorted(unknown))}")
     return out
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance on a sphere, by the haversine formula."""
+    half_lat, half_lon = F.radians(lat2 - lat1) / 2, F.radians(lon2 - lon1) / 2
+    a = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(half_lon), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+
+
+def join_within(sites: DataFrame, points: DataFrame, km: float) -> DataFrame:
+    """Every (site, point) pair at most ``km`` apart, with its ``distance_km``.
+
+    Sites (site, lat, lon) are listed under each one-degree cell that their
+    circle may touch, points (latitude, longitude, ...) under their own, so that
+    only points of nearby cells are compared.
+    """
+    reach = math.degrees(km / EARTH_RADIUS_KM)
+    # Meridians meet at the poles: a circle around one spans all longitudes.
+    ratio = math.sin(math.radians(min(reach, 90))) / F.cos(F.radians("lat"))
+    span = F.when(F.abs("lat") + reach < 90, F.degrees(F.asin(ratio))).otherwise(F.lit(180.0))
+
+    def cells(centre: str, width: Column) -> Column:
+        return F.sequence(F.floor(F.col(centre) - width - 1e-6), F.floor(F.col(centre) + width + 1e-6))
+
+    around = (sites.withColumn("lat_cell", F.explode(cells("lat", F.lit(reach))))
+              .withColumn("lon_cell", F.explode(F.array_distinct(
+                  F.transform(cells("lon", span), lambda c: F.pmod(c, F.lit(360)))))))
+    placed = (points.withColumn("lat_cell", F.floor("latitude"))
+              .withColumn("lon_cell", F.pmod(F.floor("longitude"), F.lit(360))))
+    pairs = placed.join(around, ["lat_cell", "lon_cell"]).drop("lat_cell", "lon_cell")
+    apart = distance_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"))
+    return pairs.withColumn("distance_km", apart).where(F.col("distance_km") <= km)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.values import nan_to_null
 from airshed.operators import raster
 from airshed.operators.hexbins import hex_cells, hexbin_counts, hexbin_sums
 from airshed.operators.layers import magnitude_markers
-from airshed.operators.spatial import sample_strips, site_pixels
+from airshed.operators.spatial import join_within, sample_strips, site_pixels
 from airshed.operators.stats import pearson, top_k
 from airshed.operators.timeseries import attach_counts, daily_event_counts, monthly_event_counts
 from airshed.sources.fires import DETECTION_COLUMNS, typed_detections, write_detections
@@ -131,3 +132,20 @@ def fire_power_table(detections: DataFrame, gridsize: int = 60) -> DataFrame:
 def fire_power_hexbins(spark: SparkSession, root: str, gridsize: int = 60) -> DataFrame:
     """Total fire radiative power per hexagon for the year, Oct-Nov and Mar-May."""
     return fire_power_table(DataSet(spark, root).fire_detections, gridsize)
+
+
+def regional_fire_exposure(spark: SparkSession, root: str, km: float = 100.0) -> DataFrame:
+    """Fires within ``km`` of the site on every site-day, their power and the nearest one.
+
+    Sites without coordinates keep their days, with all three values NULL.
+    """
+    ds = DataSet(spark, root)
+    days = ds.readings.select("site", F.to_date("ts").alias("date")).distinct()
+    fires = ds.fire_detections.select("latitude", "longitude", F.col("acq_date").alias("date"), nan_to_null("frp").alias("frp"))
+    near = join_within(ds.sites.select("site", "lat", "lon"), fires, km).groupBy("site", "date").agg(
+        F.count(F.lit(1)).alias("fires"), F.sum("frp").alias("total_frp"), F.min("distance_km").alias("nearest_km"))
+    known = ds.sites.select("site", F.lit(True).alias("known"))
+    return days.join(known, "site", "left").join(near, ["site", "date"], "left").select(
+        "site", "date",
+        F.when(F.col("known"), F.coalesce("fires", F.lit(0).cast("bigint"))).alias("fires"),
+        F.when(F.col("known"), F.coalesce("total_frp", F.lit(0.0))).alias("total_frp"), "nearest_km")

@@ -111,3 +111,18 @@ FIRE_POWER_HEXBINS_SQL = " UNION ALL ".join([
     "SELECT * FROM " + _power("oct_nov", "month(acq_date) IN (10, 11)"),
     "SELECT * FROM " + _power("mar_may", "month(acq_date) IN (3, 4, 5)"),
 ])
+
+REGIONAL_FIRE_EXPOSURE_SQL = """
+WITH days AS (SELECT DISTINCT site, CAST(ts AS DATE) AS date FROM readings),
+apart AS (
+  SELECT s.site, f.acq_date AS date, CASE WHEN NOT isnan(f.frp) THEN f.frp END AS frp,
+         2 * 6371 * asin(sqrt(least(1, pow(sin(radians(f.latitude - s.lat) / 2), 2)
+           + cos(radians(s.lat)) * cos(radians(f.latitude)) * pow(sin(radians(f.longitude - s.lon) / 2), 2)))) AS km
+  FROM sites s CROSS JOIN fire_detections f
+),
+near AS (SELECT site, date, count(*) AS fires, sum(frp) AS total_frp, min(km) AS nearest_km
+         FROM apart WHERE km <= 100 GROUP BY site, date)
+SELECT d.site, d.date, CASE WHEN s.site IS NOT NULL THEN coalesce(n.fires, 0) END AS fires,
+       CASE WHEN s.site IS NOT NULL THEN coalesce(n.total_frp, 0) END AS total_frp, n.nearest_km
+FROM days d LEFT JOIN sites s USING (site) LEFT JOIN near n ON n.site = d.site AND n.date = d.date
+"""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.columns import ALL_MEASURES, MEASURES
 from airshed.functions.aqi import (
     aqi_category, aqi_color, pm25_category, pm25_color, pm25_to_aqi,
 )
+from airshed.functions.values import nan_to_null
 from airshed.operators.cleaning import impute_global_median, impute_group_median, label_codes
 from airshed.operators.layers import aqi_markers, heat_points, scatter_table
 from airshed.operators.ml import regression_metrics
@@ -179,3 +180,27 @@ def site_month_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(F.when(F.col("n_pm25") > 0, F.col("date"))).alias("n_pm25_days"),
         F.count_distinct("monitor_id").alias("n_monitors"),
     ).select("site", F.col("month").cast("int").alias("month"), "n_readings", "n_days", "n_pm25_days", "n_monitors")
+
+
+def monthly_reading_means(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly means per site straight from the readings, each reading weighing the same."""
+    return DataSet(spark, root).readings.groupBy("site", F.month("ts").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_readings"), *[F.avg(nan_to_null(m)).alias(m) for m in MEASURES])
+
+
+# Daily PM2.5 (µg/m³) above which the air is poor, and the highest index that is reported.
+POOR_ABOVE = 90
+HIGHEST_INDEX = 500
+
+
+def poor_air_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's unbroken runs of days with poor air, with length, mean and peak.
+
+    Days of one run have the same distance to their rank among the site's poor days.
+    """
+    poor = daily_means(DataSet(spark, root).readings, ["pm25"]).where(F.col("pm25") > POOR_ABOVE)
+    rank = F.row_number().over(Window.partitionBy("site").orderBy("date"))
+    runs = poor.withColumn("run", F.date_sub("date", rank)).groupBy("site", "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).alias("days"),
+        F.avg("pm25").alias("mean_pm25"), F.max("pm25").alias("peak_pm25"))
+    return runs.drop("run").withColumn("peak_aqi", F.least(pm25_to_aqi("peak_pm25"), F.lit(float(HIGHEST_INDEX))))

@@ -148,3 +148,20 @@ SELECT site, CAST(month(ts) AS INTEGER) AS month, count(*) AS n_readings,
        count(DISTINCT monitor_id) AS n_monitors
 FROM readings GROUP BY site, month(ts)
 """
+
+MONTHLY_READING_MEANS_SQL = (
+    "SELECT site, CAST(month(ts) AS INTEGER) AS month, count(*) AS n_readings, "
+    + ", ".join(f"avg(CASE WHEN NOT isnan({m}) THEN {m} END) AS {m}" for m in MEASURES)
+    + " FROM readings GROUP BY site, month(ts)"
+)
+
+# A poor day starts an episode unless the day before it was poor too.
+POOR_AIR_EPISODES_SQL = (
+    f"WITH {DAILY_CTE}, poor AS (SELECT site, date, pm25 FROM daily WHERE pm25 > 90), "
+    "marked AS (SELECT p.*, CASE WHEN b.date IS NULL THEN 1 ELSE 0 END AS first "
+    "FROM poor p LEFT JOIN poor b ON b.site = p.site AND b.date = p.date - 1), "
+    "numbered AS (SELECT *, sum(first) OVER (PARTITION BY site ORDER BY date) AS episode FROM marked), "
+    "e AS (SELECT site, min(date) AS start_date, max(date) AS end_date, count(*) AS days, avg(pm25) AS mean_pm25, "
+    "max(pm25) AS peak_pm25 FROM numbered GROUP BY site, episode) "
+    f"SELECT *, least({_aqi('peak_pm25')}, 500) AS peak_aqi FROM e"
+)

@@ -25,7 +25,7 @@ from airshed.workspace import join_path
 UPSERT_COLUMNS = ["monitor_id", "ts", "site"] + MEASURES + ["received_at"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -36,7 +36,7 @@ LOG_SCHEMA = "batch_id string, version long, mark string"
 
 
 def _log(spark: SparkSession, root: str) -> list:
-    log = _read_or_none(spark, join_path(root, "batches"))
+    log = read_or_none(spark, join_path(root, "batches"))
     return [] if log is None else sorted(log.select("batch_id", "version", "mark").collect(), key=lambda r: r["version"])
 
 
@@ -57,7 +57,7 @@ def publish(spark: SparkSession, root: str, batch_id: str, rows: DataFrame, by:
 def read_published(spark: SparkSession, root: str, by: list[str]) -> DataFrame | None:
     """The newest published version of every partition; None before the first one."""
     versions = [r["version"] for r in _log(spark, root)]
-    table = _read_or_none(spark, join_path(root, "table")) if versions else None
+    table = read_or_none(spark, join_path(root, "table")) if versions else None
     if table is None:
         return None
     table = table.where(F.col("version").isin(versions))

@@ -21,20 +21,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up when missing in local mode."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        if not root and not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: a cluster needs a shared folder for "
                 "job outputs and checkpoints"
             )
-        root = tempfile.mkdtemp(prefix="airshed-")
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="airshed-"))
+    # Spark adds a folder of its own to the one it was given, the same for the whole session.
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:

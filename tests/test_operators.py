@@ -214,10 +214,14 @@ def test_geojson_points(spark):
             ("b", '{ "coordinates" : [ 77.5 , 28.1 , 212.0 ], "type": "Point" }'),
             ("c", '{"type":"Point","coordinates":[77.2'),
             ("d", None),
-            ("e", '{"type":"Point","coordinates":[77.2]}')]
+            ("e", '{"type":"Point","coordinates":[77.2]}'),
+            ("f", '{"type":"Point","coordinates":[1, 2, "h"]}'),
+            ("g", '{"type":"Point","coordinates":[1, 2]} and more'),
+            ("h", '{"type":"Point","coordinates":["1", 2]}')]
     df = spark.createDataFrame(rows, "system_index string, geo string")
     got = {r.system_index: (r.lon, r.lat) for r in parse_points(df).collect()}
-    assert got == {"a": (77.2, 28.6), "b": (77.5, 28.1), "c": (None, None), "d": (None, None), "e": (None, None)}
+    assert got == {"a": (77.2, 28.6), "b": (77.5, 28.1), "c": (None, None), "d": (None, None), "e": (None, None),
+                   "f": (1.0, 2.0), "g": (None, None), "h": (None, None)}
 
 
 def test_failure_reasons_in_column_order(spark):

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from airshed.functions.values import nan_to_null
 from airshed.sources import batches
 from airshed.sources.tables import read_table
-from airshed.workspace import job_dir, join_path
+from airshed.workspace import job_dir, join_path, materialize
 
 # State store that keeps large streaming state on local disk of each executor.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,86 +67,80 @@ def stream_readings_upsert(spark: SparkSession, root: str, out: str | None = Non
 # ------------------------------------------------------------ daily site means
 
 
-def daily_means_stream(stream: DataFrame, out: str, allowance_days: int = 3, disorder_days: int = 1) -> None:
+def daily_means_stream(stream: DataFrame, out: str, allowance_days: int = 3) -> None:
     """Daily means per site, leaving out rows received on or after date + ``allowance_days``.
 
-    Rows are expected in received order, as a collector delivers them.
-
-    Exact repeats count once.  Each day's running values are upserted into
-    ``out``/means; ``out``/final holds the days whose allowance has passed by
-    the latest received row; ``out``/late counts left-out rows per date.
+    Every micro-batch stores its rows under ``out``/rows and recomputes the
+    days they touch from there, exact repeats counted once.  A day's values
+    therefore depend on its rows alone, not on the order in which files arrive,
+    and a replayed batch writes the same rows again.  ``out``/means holds all
+    days, ``out``/final those whose allowance has passed by the latest received
+    row, and ``out``/late the number of left-out rows per date.
     """
     spark = stream.sparkSession
-    _use_rocksdb(spark)
+    rows_root = join_path(out, "rows")
     tagged = (stream.withColumn("date", F.to_date("ts"))
               .withColumn("close_at", F.to_timestamp_ntz(F.date_add(F.col("date"), allowance_days)))
-              .withColumn("close_wm", F.col("close_at").cast("timestamp")))
-    kept = tagged.where(F.col("received_at") < F.col("close_at"))
-    # A kept row always arrives before its day closes, so with rows arriving in
-    # received order nothing kept is ever behind a watermark that trails the
-    # latest close by the allowance; ``disorder_days`` more tolerate files that
-    # arrive slightly out of order.  State of closed days is then dropped.
-    deduped = (kept.withWatermark("close_wm", f"{allowance_days + disorder_days} days")
-               .dropDuplicates([c for c in stream.columns] + ["close_wm"]))
-    means = deduped.groupBy("site", "date", "close_wm").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        *[F.avg(nan_to_null(m)).alias(f"{m}_mean") for m in ("pm25", "pm10", "no2", "co")],
-        F.max("received_at").alias("last_received"),
-        F.max("close_at").alias("close_at"),
-    ).drop("close_wm").withColumn("period", F.date_format("date", "yyyy-MM"))
-    means_root = join_path(out, "means")
+              .withColumn("late", F.col("received_at") >= F.col("close_at"))
+              .withColumn("period", F.date_format("date", "yyyy-MM")))
+    stored = StructType([*tagged.schema.fields, StructField("batch", LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batches.upsert_keyed(spark, means_root, f"stream-{batch_id}", batch, ["site", "date"], "period")
-        close_days(spark, out, batch_id, batch)
-
-    _run(means.writeStream.outputMode("update").foreachBatch(apply)
-         .option("checkpointLocation", join_path(out, "checkpoint_means")))
-
-    late = tagged.where(F.col("received_at") >= F.col("close_at")).groupBy("date").agg(
-        F.count(F.lit(1)).alias("late_rows"))
-    late_root = join_path(out, "late")
-
-    def apply_late(batch: DataFrame, batch_id: int) -> None:
-        batches.upsert_keyed(spark, late_root, f"stream-{batch_id}", batch, ["date"])
-
-    _run(late.writeStream.outputMode("update").foreachBatch(apply_late)
-         .option("checkpointLocation", join_path(out, "checkpoint_late")))
-
-
-def close_days(spark: SparkSession, out: str, batch_id: int, batch: DataFrame) -> None:
-    """Append the days whose allowance passed during this micro-batch to ``out``/final.
+        (batch.write.mode("overwrite").partitionBy("late", "period")
+         .parquet(join_path(rows_root, f"batch={batch_id}")))
+        rows = spark.read.schema(stored).parquet(rows_root)
+        # The calendar bounds the touched days.
+        touched = rows.where(F.col("batch") == batch_id).select("late", "period", "date").distinct().collect()
+
+        def rows_of_touched_days(late: bool) -> DataFrame | None:
+            days = [r for r in touched if r["late"] is late]
+            return rows.where((F.col("late") == late) & F.col("period").isin(list({r["period"] for r in days}))
+                              & F.col("date").isin([r["date"] for r in days])) if days else None
+
+        kept, left_out = rows_of_touched_days(False), rows_of_touched_days(True)
+        if kept is not None:
+            means = materialize(kept.dropDuplicates(stream.columns).groupBy("site", "date").agg(
+                F.count(F.lit(1)).alias("n_readings"),
+                *[F.avg(nan_to_null(m)).alias(f"{m}_mean") for m in ("pm25", "pm10", "no2", "co")],
+                F.max("received_at").alias("last_received"),
+                F.max("close_at").alias("close_at"),
+                F.max("period").alias("period")))
+            batches.upsert_keyed(spark, join_path(out, "means"), f"stream-{batch_id}", means, ["site", "date"], "period")
+            close_days(spark, out, batch_id, means)
+        if left_out is not None:
+            late_rows = left_out.groupBy("date").agg(F.count(F.lit(1)).alias("late_rows"))
+            batches.upsert_keyed(spark, join_path(out, "late"), f"stream-{batch_id}", late_rows, ["date"])
+
+    _run(tagged.writeStream.foreachBatch(apply).option("checkpointLocation", join_path(out, "checkpoint_rows")))
+
+
+def close_days(spark: SparkSession, out: str, batch_id: int, means: DataFrame) -> None:
+    """Write the days whose allowance passed during this micro-batch to ``out``/final.
 
     The mark is the latest received time of the rows kept so far; a day is
-    final once its close is at or before the mark, since a row for it arriving
-    after that would be late.  Each micro-batch writes only the days
-    closed since the previous mark, into its own folder, so a replayed batch
-    rewrites the same rows.
+    final once its close is at or before the mark.  Each micro-batch writes, into
+    its own folder, the days closed since the previous mark and those of
+    ``means`` closed earlier, which files out of order have changed since.
     """
     marks_path = join_path(out, "marks")
-    seen = batch.agg(F.max("last_received")).first()[0]
-    try:
-        earlier = spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
-        prev = earlier.agg(F.max("mark")).first()[0]
-    except Exception:
-        prev = None
-    mark = max([m for m in (prev, seen) if m is not None], default=None)
-    if mark is None:
-        return
+    marks = batches.read_or_none(spark, marks_path)
+    prev = None if marks is None else marks.where(F.col("batch_id") < batch_id).agg(F.max("mark")).first()[0]
+    seen = means.agg(F.max("last_received")).first()[0]
+    mark = max(m for m in (prev, seen) if m is not None)
     (spark.createDataFrame([(batch_id, mark)], "batch_id long, mark timestamp_ntz")
      .write.mode("overwrite").parquet(join_path(marks_path, f"batch={batch_id}")))
-    if prev is not None and mark <= prev:
-        return
-    table = batches.read_keyed(spark, join_path(out, "means"), "period")
-    closing = table.where(F.col("close_at") <= F.lit(mark))
+    closed = batches.read_keyed(spark, join_path(out, "means"), "period").where(F.col("close_at") <= F.lit(mark))
     if prev is not None:
-        closing = closing.where(F.col("close_at") > F.lit(prev))
-    closing.write.mode("overwrite").parquet(join_path(out, "final", f"batch={batch_id}"))
+        changed = closed.where(F.col("close_at") <= F.lit(prev)).join(means.select("site", "date"), ["site", "date"], "left_semi")
+        closed = closed.where(F.col("close_at") > F.lit(prev)).unionByName(changed)
+    closed.write.mode("overwrite").parquet(join_path(out, "final", f"batch={batch_id}"))
 
 
 def read_final_days(spark: SparkSession, out: str) -> DataFrame:
-    """Days whose 48-hour allowance has passed, as emitted so far."""
-    return spark.read.parquet(join_path(out, "final")).drop("batch")
+    """Days whose 48-hour allowance has passed, as last emitted."""
+    final = spark.read.parquet(join_path(out, "final"))
+    values = F.struct(*[c for c in final.columns if c not in ("site", "date", "batch")])
+    return final.groupBy("site", "date").agg(F.max_by(values, "batch").alias("last")).select("site", "date", "last.*")
 
 
 def read_daily_means(spark: SparkSession, out: str) -> DataFrame:

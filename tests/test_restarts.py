@@ -163,3 +163,19 @@ def test_grown_and_changed_deliveries_arrive(spark, odd, scratch):
 def test_streams_read_folder_tables(spark, odd, scratch, table, job, sql, keys):
     DataSet(spark, odd).table(table).repartition(6).write.parquet(os.path.join(scratch, f"{table}.parquet"))
     assert_matches(job(spark, scratch, out=os.path.join(scratch, "out")), sql, odd, keys)
+
+
+def test_daily_means_of_files_out_of_order(spark, odd, scratch):
+    """Files in any order, one reading dated far ahead: the same days, closed ones corrected."""
+    raw = DataSet(spark, odd).readings
+    # Made up for the test: a clock that ran ahead.
+    ahead = raw.orderBy("received_at").limit(1).withColumn("ts", F.expr("TIMESTAMP_NTZ '2030-05-01 00:00:00'"))
+    paths = _split_into_files(raw.unionByName(ahead), os.path.join(scratch, "parts"), "received_at", 5)
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    os.makedirs(source)
+    _stage([paths[i] for i in (3, 0, 4, 2, 1)], 5, source)
+    jobs.daily_means_stream(jobs.file_stream(spark, source, raw.schema, None, 1), out)
+    means = jobs.read_daily_means(spark, out).where("date < '2030-01-01'")
+    assert_matches(means, STREAM_DAILY_SITE_MEANS_SQL, odd, ["site", "date"])
+    final = jobs.read_final_days(spark, out).select(means.columns)
+    assert final.count() > 0 and final.exceptAll(means).isEmpty()

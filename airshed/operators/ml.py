@@ -44,11 +44,12 @@ def mean_baseline_mae(train: DataFrame, test: DataFrame, target: str) -> float |
 
 
 def fit_forest(train: DataFrame, features: list[str], target: str, trees: int = 300,
-               max_depth: int = 8, seed: int = 42, max_bins: int = 64) -> PipelineModel:
-    """Random forest regression considering every feature at each split (bagged trees)."""
+               max_depth: int = 8, seed: int = 42, max_bins: int = 64, features_per_split: str = "all",
+               min_leaf_rows: int = 1) -> PipelineModel:
+    """Random forest regression; by default every split considers all features (bagged trees)."""
     rf = RandomForestRegressor(
         featuresCol=VECTOR_COL, labelCol=target, predictionCol="pred_pm25", numTrees=trees,
-        featureSubsetStrategy="all", maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=1,
+        featureSubsetStrategy=features_per_split, maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_leaf_rows,
         subsamplingRate=1.0, bootstrap=True, seed=seed)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=VECTOR_COL, handleInvalid="error"), rf])
     return pipe.fit(train)

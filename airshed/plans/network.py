@@ -22,12 +22,15 @@ from airshed.operators.network import NetworkConfig, NetworkModel, fit_network,
 from airshed.operators.spatial import attach_coordinates
 from airshed.operators.stats import histogram, value_counts
 from airshed.plans.satellite import aligned_features, monthly_training
-from airshed.sources.tables import DataSet
+from airshed.sources.tables import DataSet, files_mark, has_mark, set_mark
 from airshed.workspace import job_dir, join_path, materialize, write_report
 
 TARGET = "pm25"
 SEED = 42
 
+# The tables that the monthly training table is made from.
+INPUTS = ["readings", "sites", "sat_rows", "sat_grids"]
+
 
 def train_network(ds: DataSet, cfg: NetworkConfig | None = None) -> tuple[DataFrame, NetworkModel]:
     """Fit the network on the monthly table; returns the split table and the model."""
@@ -97,6 +100,7 @@ def surface_pm25_network_aqi(spark: SparkSession, root: str, out: str | None = N
     """
     ds = DataSet(spark, root)
     out = out or job_dir(spark, "surface_pm25_network_aqi", root)
+    data = files_mark(spark, root, INPUTS)
     monthly, model = train_network(ds, cfg)
     model_path = join_path(out, "model")
     save_network(spark, model, model_path, label_codes(ds.readings, "site", "city_id"))
@@ -117,6 +121,7 @@ def surface_pm25_network_aqi(spark: SparkSession, root: str, out: str | None = N
     markers.write.mode("overwrite").parquet(join_path(out, "markers"))
     spark.createDataFrame(model.history, "epoch int, loss double, mae double, val_loss double, val_mae double") \
         .write.mode("overwrite").parquet(join_path(out, "history"))
+    set_mark(spark, model_path, data)
     return scored
 
 
@@ -127,12 +132,11 @@ def network_training_history(spark: SparkSession, root: str, cfg: NetworkConfig
 
 
 def _saved_model(spark: SparkSession, root: str, cfg: NetworkConfig | None) -> tuple[NetworkModel, str]:
+    """The saved network of the current data; trained first when there is none."""
     path = join_path(job_dir(spark, "surface_pm25_network_aqi", root), "model")
-    try:
-        return load_network(spark, path), path
-    except Exception:
+    if not has_mark(spark, path, files_mark(spark, root, INPUTS)):
         surface_pm25_network_aqi(spark, root, cfg=cfg)
-        return load_network(spark, path), path
+    return load_network(spark, path), path
 
 
 def score_scenarios(spark: SparkSession, root: str, cfg: NetworkConfig | None = None) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from airshed.functions.aqi import aqi_category, pm25_to_aqi
 from airshed.functions.values import nan_to_null
 from airshed.sources import batches
 from airshed.sources.tables import read_table
@@ -161,6 +164,73 @@ def stream_daily_site_means(spark: SparkSession, root: str, out: str | None = No
     return read_daily_means(spark, out)
 
 
+# ------------------------------------------------------------ rolling air quality
+
+ROLLING_COLUMNS = "site string, window_end timestamp_ntz, n_readings bigint, pm25_24h double, aqi double, aqi_category string"
+HIGHEST_INDEX = 500.0
+
+
+def rolling_aqi(readings: DataFrame) -> DataFrame:
+    """Mean PM2.5 and index of the 24 hours before every clock hour, per site.
+
+    Readings are summed per hour first; each hour then counts in its 24 windows.
+    """
+    hourly = (readings.withColumn("pm25", nan_to_null("pm25")).where(F.col("pm25").isNotNull())
+              .groupBy("site", F.window("ts", "1 hour").alias("hour"))
+              .agg(F.count("*").alias("n"), F.sum("pm25").alias("total"))
+              .select("site", F.col("hour.start").alias("hour"), "n", "total"))
+    means = (hourly.groupBy("site", F.window("hour", "24 hours", "1 hour").alias("day"))
+             .agg(F.sum("n").alias("n_readings"), (F.sum("total") / F.sum("n")).alias("pm25_24h")))
+    return (means.withColumn("aqi", F.least(pm25_to_aqi("pm25_24h"), F.lit(HIGHEST_INDEX)))
+            .select("site", F.col("day.end").alias("window_end"), "n_readings", "pm25_24h", "aqi",
+                    aqi_category("aqi").alias("aqi_category")))
+
+
+def rolling_aqi_stream(stream: DataFrame, out: str, allowance_hours: int = 48) -> None:
+    """Keep the rolling index up to date, leaving out rows received ``allowance_hours`` or more after ``ts``.
+
+    Every micro-batch stores its rows under ``out``/rows and recomputes the windows
+    that end on the days it touches or the days after, exact repeats counted once.
+    The result depends on the stored rows alone, and a replayed batch stores the
+    same rows again.
+    """
+    spark = stream.sparkSession
+    rows_root = join_path(out, "rows")
+    kept = (stream.where(F.col("received_at") < F.col("ts") + F.make_dt_interval(hours=F.lit(allowance_hours)))
+            .withColumn("date", F.to_date("ts")))
+    stored = StructType([*kept.schema.fields, StructField("batch", LongType())])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("date").parquet(join_path(rows_root, f"batch={batch_id}"))
+        rows = spark.read.schema(stored).parquet(rows_root)
+        # The calendar bounds the touched days.
+        touched = {r["date"] for r in rows.where(F.col("batch") == batch_id).select("date").distinct().collect()}
+        if not touched:
+            return
+        day = timedelta(days=1)
+        ends = touched | {d + day for d in touched}
+        read = ends | {d - day for d in ends}
+        windows = (rolling_aqi(rows.where(F.col("date").isin(list(read))).dropDuplicates(stream.columns))
+                   .withColumn("date", F.to_date("window_end")).where(F.col("date").isin(list(ends))))
+        batches.publish(spark, join_path(out, "windows"), f"stream-{batch_id}", windows, ["date"])
+
+    _run(kept.writeStream.foreachBatch(apply).option("checkpointLocation", join_path(out, "checkpoint")))
+
+
+def read_rolling_aqi(spark: SparkSession, out: str) -> DataFrame:
+    table = batches.read_published(spark, join_path(out, "windows"), ["date"])
+    return spark.createDataFrame([], ROLLING_COLUMNS) if table is None else table.drop("date")
+
+
+def stream_rolling_aqi(spark: SparkSession, root: str, out: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Running 24-hour PM2.5 mean and air quality index per site for every clock hour."""
+    out = out or job_dir(spark, "stream_rolling_aqi", root)
+    schema = read_table(spark, root, "readings").schema
+    rolling_aqi_stream(file_stream(spark, root, schema, "readings.parque[t]", files_per_batch), out)
+    return read_rolling_aqi(spark, out)
+
+
 # ------------------------------------------------------------ daily fire counts
 
 

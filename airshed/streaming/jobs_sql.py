@@ -20,3 +20,23 @@ STREAM_DAILY_SITE_MEANS_SQL = (
     + ", ".join(_mean(m) for m in ("pm25", "pm10", "no2", "co"))
     + " FROM kept GROUP BY site, CAST(ts AS DATE)"
 )
+
+STREAM_ROLLING_AQI_SQL = """
+WITH kept AS (
+  SELECT DISTINCT * FROM readings WHERE received_at < ts + INTERVAL 48 HOUR AND pm25 IS NOT NULL AND NOT isnan(pm25)
+),
+spread AS (
+  SELECT site, pm25, unnest(generate_series(date_trunc('hour', ts) + INTERVAL 1 HOUR,
+                                            date_trunc('hour', ts) + INTERVAL 24 HOUR, INTERVAL 1 HOUR)) AS window_end
+  FROM kept
+),
+means AS (SELECT site, window_end, count(*) AS n_readings, avg(pm25) AS pm25_24h FROM spread GROUP BY site, window_end),
+scored AS (
+  SELECT *, least(500, CASE WHEN pm25_24h <= 30 THEN pm25_24h * 50 / 30
+    WHEN pm25_24h <= 60 THEN 50 + (pm25_24h - 30) * 50 / 30 WHEN pm25_24h <= 90 THEN 100 + (pm25_24h - 60) * 100 / 30
+    WHEN pm25_24h <= 120 THEN 200 + (pm25_24h - 90) * 100 / 30
+    ELSE 300 + (pm25_24h - 120) * 100 / 130 END) AS aqi FROM means
+)
+SELECT *, CASE WHEN aqi <= 50 THEN 'Good' WHEN aqi <= 100 THEN 'Satisfactory' WHEN aqi <= 200 THEN 'Moderate'
+  WHEN aqi <= 300 THEN 'Poor' WHEN aqi <= 400 THEN 'Very Poor' ELSE 'Severe' END AS aqi_category FROM scored
+"""

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from airshed.columns import DAILY_FEATURES
-from airshed.plans import features, models
+from airshed.operators.network import NetworkConfig
+from airshed.plans import features, models, network
+from airshed.sources.tables import DataSet
 from tests.conftest import data_root
 
 
@@ -31,3 +34,50 @@ def test_forest_and_boosted_jobs(spark):
     assert heat.columns == ["site", "lat", "lon", "weight"] and heat.count() > 0
     assert set(spark.read.parquet(os.path.join(out, "site_predictions")).columns) == {
         "site", "mean_pred_pm25", "category"}
+
+
+def _data_without_autumn(spark, scratch):
+    """A data set whose readings end in August, and a function that delivers the rest."""
+    source, root = os.path.join(data_root(), "sf0.001"), os.path.join(scratch, "data")
+    shutil.copytree(source, root, ignore=shutil.ignore_patterns("readings.parquet"))
+    readings = DataSet(spark, source).readings
+    path = os.path.join(root, "readings.parquet")
+    readings.where("month(ts) < 9").write.parquet(path)
+    return root, lambda: readings.where("month(ts) >= 9").write.mode("append").parquet(path)
+
+
+def test_saved_tree_models_follow_the_data(spark, scratch):
+    root, deliver_autumn = _data_without_autumn(spark, scratch)
+    first = models.feature_importance(spark, root, trees=4, iterations=3, max_depth=3).collect()
+    assert [r["rank"] for r in first] == [*range(1, 16), *range(1, 21)]
+    assert models.feature_importance(spark, root, trees=9, iterations=9, max_depth=3).collect() == first
+    markers = models.predicted_pm25_markers(spark, root, iterations=3)
+    assert markers.columns == ["site", "lat", "lon", "mean_pred", "category", "color", "label"]
+    for r in markers.collect():
+        assert r["label"] == f"<b>{r['site']}</b><br>PM2.5: {r['mean_pred']:.1f}<br>AQI: {r['category']}"
+    deliver_autumn()
+    assert models.feature_importance(spark, root, trees=4, iterations=3, max_depth=3).collect() != first
+
+
+def test_saved_network_follows_the_data(spark, scratch):
+    root, deliver_autumn = _data_without_autumn(spark, scratch)
+    cfg = NetworkConfig(epochs=20)
+    history = network.network_training_history(spark, root, cfg)
+    assert history.count() > 0 and history.where("loss IS NULL OR val_loss IS NULL").isEmpty()
+    scenarios = sorted(map(tuple, network.score_scenarios(spark, root, cfg).collect()))
+    assert len(scenarios) == DataSet(spark, root).scenarios.count()
+    first = network.model_reload_scoring(spark, root, cfg)
+    assert first.where("pred_pm25 IS NULL").isEmpty()
+    deliver_autumn()
+    assert sorted(map(tuple, network.score_scenarios(spark, root, cfg).collect())) != scenarios
+
+
+def test_next_day_forecast_holds_out_whole_sites(spark, scratch):
+    root = os.path.join(data_root(), "sf0.01")
+    got = models.pm25_forecast_next_day(spark, root, out=scratch, trees=20)
+    assert got.columns == ["site", "date", "target_date", "pm25", "actual", "pred_pm25", "is_test"]
+    assert got.where("pred_pm25 IS NULL OR is_test IS NULL").isEmpty()
+    per_site = got.groupBy("site").agg(F.count_distinct("is_test").alias("n"), F.max("is_test").alias("t")).collect()
+    assert all(r["n"] == 1 for r in per_site) and 0.1 <= sum(r["t"] for r in per_site) / len(per_site) <= 0.3
+    m = {r["method"]: r for r in spark.read.parquet(os.path.join(scratch, "metrics")).collect()}
+    assert m["forest"]["r2"] >= 0.3 and m["forest"]["mae"] <= 1.15 * m["repeat the day"]["mae"]

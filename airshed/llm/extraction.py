@@ -2,8 +2,8 @@
 
 Pages of one host share a template, so the element that holds the article sits
 at the same place in most of them.  Every page scores its containers by the
-share of running text they hold and votes for the innermost one that holds most
-of it, named by its path of tags and classes, with numbers generalised.  Spark
+share of running text they hold and votes for the one that holds the whole
+article, named by its path of tags and classes, with numbers generalised.  Spark
 counts the votes per host; each page is then read again along the winning path.
 A page without an element at that path uses its own best container.
 
@@ -53,10 +53,19 @@ AROUND = re.compile(
     r"newsletter|subscribe|popup|modal|sidebar|side|widget|related|recommended|share|sharing|social|"
     r"comments?|replies|respond|disqus|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|"
     r"footer|header|masthead|toolbar|search|login|complementary|contentinfo)(?:$|[\s_-])", re.I)
-# A container wins a page's vote when it holds this share of the running text.
+# The article lies around the innermost container that holds this share of the running text.
 MOST = 0.7
 
 
+class Container:
+    """An element that holds blocks: its tag and its path of tags and classes."""
+
+    __slots__ = ("tag", "path")
+
+    def __init__(self, tag: str, path: str):
+        self.tag, self.path = tag, path
+
+
 class Block:
     """A run of text between block tags: where it lies, and how much of it is links."""
 
@@ -76,10 +85,10 @@ def _name(tag: str, labels: dict[str, str]) -> str:
     return ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in labels.get("class", "").lower().split())])
 
 
-def read_page(html: str) -> tuple[list[str], list[Block]]:
-    """The container paths of a page (a block's parents are indexes into them) and its blocks."""
-    paths: list[str] = []
-    # Open containers: tag, index of the path, whether the content is left out.
+def read_page(html: str) -> tuple[list[Container], list[Block]]:
+    """The containers of a page (a block's parents are indexes into them) and its blocks."""
+    containers: list[Container] = []
+    # Open containers: tag, index of the container, whether the content is left out.
     stack: list[tuple[str, int, bool]] = []
     blocks: list[Block] = []
     state = {"block": None, "links": 0}
@@ -131,36 +140,59 @@ def read_page(html: str) -> tuple[list[str], list[Block]]:
                            or tag == "header" and not inside & {"article", "main"}
                            or tag not in ("html", "body", "article", "main")
                            and bool(AROUND.search(" ".join(labels.values()))))
-                above = paths[stack[-1][1]] + ">" if stack else ""
-                paths.append(above + _name(tag, labels))
-                stack.append((tag, len(paths) - 1, outside))
+                above = containers[stack[-1][1]].path + ">" if stack else ""
+                containers.append(Container(tag, above + _name(tag, labels)))
+                stack.append((tag, len(containers) - 1, outside))
     rest = html[at:]
     add(rest[:rest.find("<")] if "<" in rest and re.search(r"<[a-zA-Z/!]", rest) else rest)
-    return paths, blocks
+    return containers, blocks
+
 
+def best_container(containers: list[Container], blocks: list[Block]) -> int | None:
+    """The container that holds the whole article; None for a page without text.
 
-def best_container(paths: list[str], blocks: list[Block]) -> int | None:
-    """The innermost container with most of the running text; None for a page without text."""
-    held: dict[int, int] = {}
+    The innermost container with most of the running text may be only the body of
+    an article whose title or lead stands before it.  So the article element around
+    it is taken, and then every parent that adds text which is not mostly links, up
+    to the main element, or without one to the article or the page.
+    """
+    running: dict[int, int] = {}
+    size: dict[int, int] = {}
+    linked: dict[int, int] = {}
     total = 0
     for b in blocks:
-        size = sum(map(len, b.parts))
-        if b.outside or 2 * b.linked > size:
+        if b.outside:
             continue
-        total += size
+        length = sum(map(len, b.parts))
+        runs = length if 2 * b.linked <= length else 0
+        total += runs
         for p in b.parents:
-            held[p] = held.get(p, 0) + size
-    good = [p for p, size in held.items() if size >= MOST * total]
-    return max(good, default=None)
+            running[p] = running.get(p, 0) + runs
+            size[p] = size.get(p, 0) + length
+            linked[p] = linked.get(p, 0) + b.linked
+    best = max((p for p, held in running.items() if total and held >= MOST * total), default=None)
+    if best is None:
+        return None
+    above = next(b.parents[:b.parents.index(best) + 1] for b in blocks if best in b.parents)
+    tags = [containers[p].tag for p in above]
+    if "article" in tags:
+        best = above[tags.index("article")]
+    top = next((tags.index(t) for t in ("main", "article") if t in tags), 0)
+    for p in reversed(above[top:above.index(best)]):
+        if 2 * (linked[p] - linked[best]) > size[p] - size[best]:
+            break
+        if size[p] > size[best]:
+            best = p
+    return best
 
 
 def main_text(html: str | None, path: str | None) -> str:
     """The text under ``path``, or under the page's own best container if it has no such element."""
-    paths, blocks = read_page(html or "")
-    wanted = {i for i, p in enumerate(paths) if p == path}
+    containers, blocks = read_page(html or "")
+    wanted = {i for i, c in enumerate(containers) if c.path == path}
     chosen = [b for b in blocks if not b.outside and wanted.intersection(b.parents)]
     if not chosen:
-        best = best_container(paths, blocks)
+        best = best_container(containers, blocks)
         chosen = [b for b in blocks if not b.outside and (best is None or best in b.parents)]
     return "\n".join(t for b in chosen if (t := b.text()))
 
@@ -169,9 +201,9 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         winners = []
         for value in batch.column("html"):
-            paths, blocks = read_page(value.as_py() or "")
-            best = best_container(paths, blocks)
-            winners.append(None if best is None else paths[best])
+            containers, blocks = read_page(value.as_py() or "")
+            best = best_container(containers, blocks)
+            winners.append(None if best is None else containers[best].path)
         yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "path": pa.array(winners, pa.string())})
 
 

@@ -35,6 +35,19 @@ def test_templates(spark):
     assert [texts[i] for i in (100, 101, 102, 103)] == ["Short.", "", "", "plain <text"]
 
 
+def test_parts_beside_the_body(spark):
+    """Title, lead and end stay when most paragraphs lie in a container of their own."""
+    body = "<div class=entry-content>" + "<p>One of many paragraphs.</p>" * 20 + "</div>"
+    # Page templates made up for the tests.
+    pages = ["<body><div class=top><a href=/>Start</a> <a href=/n>News</a></div>" + p for p in (
+        f"<article><h1>Title</h1><p>Lead</p>{body}<p>End</p></article><div>Unmarked remark</div>",
+        f"<div class=post><h1>Title</h1><div><p>Lead</p></div><div class=inner>{body}</div><p>End</p></div>",
+        f"<main><h1>Title</h1><article><p>Lead</p>{body}<p>End</p></article></main><div>Unmarked remark</div>")]
+    rows = [(i, f"http://h{i}.org/", p) for i, p in enumerate(pages)]
+    got = extraction.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {"\n".join(["Title", "Lead", *["One of many paragraphs."] * 20, "End"])}
+
+
 def test_crawled_pages(spark, sf01):
     """Articles of the sample crawl, read by a pattern that knows its template."""
     pages = spark.read.parquet(os.path.join(sf01, "pages.parquet"))

@@ -8,7 +8,8 @@ counts the votes per host; each page is then read again along the winning path.
 A page without an element at that path uses its own best container.
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, reader comments,
-scripts, styles and markup are left out.  White space inside a block becomes one
+scripts, styles and markup are left out.  An element that is marked as such a part
+but holds the page's article, as a layout "with sidebar" does, is kept.  White space inside a block becomes one
 space, character references are decoded, and blocks are joined by a line feed.
 
 A null or empty page gives an empty text.  Pages without a host vote together.
@@ -53,17 +54,32 @@ AROUND = re.compile(
     r"newsletter|subscribe|popup|modal|sidebar|side|widget|related|recommended|share|sharing|social|"
     r"comments?|replies|respond|disqus|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|"
     r"footer|header|masthead|toolbar|search|login|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Elements that are a layout around an article only if they hold the main element.
+ASIDE = {"nav", "footer", "aside", "menu", "dialog", "button", "header"}
+# Parts whose text can be longer than a short article's.
+LONG = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus|cookies?|consent|notice|modal|popup)"
+                  r"(?:$|[\s_-])", re.I)
 # The article lies around the innermost container that holds this share of the running text.
 MOST = 0.7
+# A marked container with the page's only article is no teaser from this share of the running text.
+ONE_ARTICLE = 0.3
 
 
 class Container:
-    """An element that holds blocks: its tag and its path of tags and classes."""
+    """An element that holds blocks: its tag, its path of tags and classes, and the containers above it.
 
-    __slots__ = ("tag", "path")
+    ``labels`` are its class, id and role; ``marked`` says that tag or labels name a part around
+    an article, and ``named`` that the path shows it: by the tag or a class.
+    """
+
+    __slots__ = ("tag", "path", "above", "labels", "marked", "named")
 
-    def __init__(self, tag: str, path: str):
-        self.tag, self.path = tag, path
+    def __init__(self, tag: str, path: str, above: tuple[int, ...], labels: dict[str, str], inside: set[str]):
+        self.tag, self.path, self.above, self.labels = tag, path, above, " ".join(labels.values())
+        by_tag = tag in LEFT_OUT or tag == "header" and not inside & {"article", "main"}
+        by_label = tag not in ("html", "body", "article", "main") and bool(AROUND.search(self.labels))
+        self.marked = by_tag or by_label
+        self.named = by_tag or by_label and bool(AROUND.search(labels.get("class", "")))
 
 
 class Block:
@@ -71,11 +87,16 @@ class Block:
 
     __slots__ = ("parents", "parts", "linked", "outside")
 
-    def __init__(self, parents: tuple[int, ...], outside: bool):
-        self.parents, self.outside = parents, outside
+    def __init__(self, parents: tuple[int, ...]):
+        self.parents, self.outside = parents, False
         self.parts: list[str] = []
         self.linked = 0
 
+    def running(self) -> int:
+        """The length of the text, or 0 if it is mostly links."""
+        length = sum(map(len, self.parts))
+        return length if 2 * self.linked <= length else 0
+
     def text(self) -> str:
         return " ".join(references.unescape("".join(self.parts)).split())
 
@@ -85,11 +106,11 @@ def _name(tag: str, labels: dict[str, str]) -> str:
     return ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in labels.get("class", "").lower().split())])
 
 
-def read_page(html: str) -> tuple[list[Container], list[Block]]:
+def read_page(html: str, path: str | None = None) -> tuple[list[Container], list[Block]]:
     """The containers of a page (a block's parents are indexes into them) and its blocks."""
     containers: list[Container] = []
-    # Open containers: tag, index of the container, whether the content is left out.
-    stack: list[tuple[str, int, bool]] = []
+    # Open containers: tag, index of the container.
+    stack: list[tuple[str, int]] = []
     blocks: list[Block] = []
     state = {"block": None, "links": 0}
 
@@ -99,7 +120,7 @@ def read_page(html: str) -> tuple[list[Container], list[Block]]:
         if state["block"] is None:
             if text.isspace():
                 return
-            state["block"] = Block(tuple(s[1] for s in stack), bool(stack) and stack[-1][2])
+            state["block"] = Block(tuple(s[1] for s in stack))
             blocks.append(state["block"])
         state["block"].parts.append(text)
         state["block"].linked += len(text) * (state["links"] > 0)
@@ -136,18 +157,67 @@ def read_page(html: str) -> tuple[list[Container], list[Block]]:
                         break
                 labels = {k.lower(): a or b or c for k, a, b, c in LABELS.findall(m[3])}
                 inside = {s[0] for s in stack}
-                outside = (bool(stack) and stack[-1][2] or tag in LEFT_OUT
-                           or tag == "header" and not inside & {"article", "main"}
-                           or tag not in ("html", "body", "article", "main")
-                           and bool(AROUND.search(" ".join(labels.values()))))
                 above = containers[stack[-1][1]].path + ">" if stack else ""
-                containers.append(Container(tag, above + _name(tag, labels)))
-                stack.append((tag, len(containers) - 1, outside))
+                containers.append(Container(tag, above + _name(tag, labels), tuple(s[1] for s in stack), labels, inside))
+                stack.append((tag, len(containers) - 1))
     rest = html[at:]
     add(rest[:rest.find("<")] if "<" in rest and re.search(r"<[a-zA-Z/!]", rest) else rest)
+    leave_out(containers, blocks, path)
     return containers, blocks
 
 
+def leave_out(containers: list[Container], blocks: list[Block], path: str | None = None) -> None:
+    """Set ``outside`` for the blocks in marked containers, unless these hold the page's article.
+
+    A marked container does so if it holds the main element, or most of the running
+    text that lies in it and in unmarked places while no article lies elsewhere; less
+    is enough with the only article in it.  Comments and notices can be longer than an
+    article, so they are looked at last and must leave no other text.  Containers whose
+    mark is part of ``path``, the one that the host's pages agree on, hold the article too.
+    """
+    marked = {i for i, c in enumerate(containers) if c.marked
+              and not (c.named and path and (path + ">").startswith(c.path + ">"))}
+    if not marked:
+        return
+    lengths = [b.running() for b in blocks]
+    held: dict[int, int] = {}
+    for b, length in zip(blocks, lengths):
+        for p in b.parents:
+            held[p] = held.get(p, 0) + length
+    # Articles and main elements with text; a reader's comment or a teaser may be an article too.
+    homes = [i for i, c in enumerate(containers) if c.tag in ("article", "main") and held.get(i)
+             and not AROUND.search(c.labels) and not any(containers[p].tag == "article" for p in c.above)]
+    inside: dict[int, list[int]] = {}
+    for h in homes:
+        for p in containers[h].above:
+            inside.setdefault(p, []).append(h)
+
+    def unmarked() -> tuple[int, list[int]]:
+        """The running text and the articles in no marked container."""
+        return (sum(length for b, length in zip(blocks, lengths) if marked.isdisjoint(b.parents)),
+                [h for h in homes if marked.isdisjoint(containers[h].above)])
+
+    def holds_article(i: int) -> bool:
+        c, own = containers[i], inside.get(i, [])
+        if any(containers[h].tag == "main" for h in own):
+            return True
+        if c.tag in ASIDE or any(h not in c.above for h in free_homes):
+            return False
+        share = held[i] / (held[i] + free)
+        return share >= (ONE_ARTICLE if len(own) == 1 else MOST) and not (free and LONG.search(c.labels))
+
+    free, free_homes = unmarked()
+    order = sorted((i for i in marked if held.get(i)),
+                   key=lambda i: (bool(LONG.search(containers[i].labels)), -held[i], i))
+    # Parts inside one that is kept are looked at after it; those in one that is left out are not.
+    while (kept := next((i for i in order if i in marked and marked.isdisjoint(containers[i].above)
+                         and holds_article(i)), None)) is not None:
+        marked.discard(kept)
+        free, free_homes = unmarked()
+    for b in blocks:
+        b.outside = not marked.isdisjoint(b.parents)
+
+
 def best_container(containers: list[Container], blocks: list[Block]) -> int | None:
     """The container that holds the whole article; None for a page without text.
 
@@ -163,8 +233,7 @@ def best_container(containers: list[Container], blocks: list[Block]) -> int | No
     for b in blocks:
         if b.outside:
             continue
-        length = sum(map(len, b.parts))
-        runs = length if 2 * b.linked <= length else 0
+        length, runs = sum(map(len, b.parts)), b.running()
         total += runs
         for p in b.parents:
             running[p] = running.get(p, 0) + runs
@@ -188,7 +257,7 @@ def best_container(containers: list[Container], blocks: list[Block]) -> int | No
 
 def main_text(html: str | None, path: str | None) -> str:
     """The text under ``path``, or under the page's own best container if it has no such element."""
-    containers, blocks = read_page(html or "")
+    containers, blocks = read_page(html or "", path)
     wanted = {i for i, c in enumerate(containers) if c.path == path}
     chosen = [b for b in blocks if not b.outside and wanted.intersection(b.parents)]
     if not chosen:

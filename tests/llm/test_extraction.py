@@ -48,6 +48,30 @@ def test_parts_beside_the_body(spark):
     assert {r.text for r in got} == {"\n".join(["Title", "Lead", *["One of many paragraphs."] * 20, "End"])}
 
 
+def test_marked_wrappers(spark):
+    """An element around the whole page is no sidebar or form, whatever it is called."""
+    article = "<h1>Title</h1><p>A text that is long enough to be the article of this page.</p>"
+    aside = "<aside><article>A teaser</article></aside><div class=sidebar>Beside it</div>"
+    comments = "<div id=comments><article class=comment><p>" + "A reader writes. " * 30 + "</p></article></div>"
+    # Page templates made up for the tests.
+    pages = [f"<div class='layout has-sidebar'><article>{article}</article>{aside}{comments}</div>",
+             f"<form id=page><nav><a href=/>Start</a></nav><div>{article}</div>{aside}{comments}</form>",
+             f"<form><div class='search-page'><main>{article}</main>{aside}</div>{comments}</form>",
+             f"<div class=content>{article}</div>{aside}{comments}",
+             f"<div class='layout has-sidebar'><div>{article}</div></div><footer>{'Legal words. ' * 5}</footer>{comments}",
+             f"<div class=x>{'Long unmarked promotion. ' * 3}</div><div class=has-sidebar><article>{article * 4}</article></div>"]
+    pages.append(f"<div class=content>{article}</div><div class=related><article>A teaser</article></div>")
+    rows = [(i, f"http://h{i}.org/", p) for i, p in enumerate(pages)]
+    # A short article follows its host's path.
+    rows.append((7, "http://h0.org/7", "<div class='layout has-sidebar'><article>Short.</article></div><div>"
+                 + "Long unmarked promotion. " * 30 + "</div>"))
+    rows += [(0, "http://h0.org/", pages[0])] * 2
+    got = extraction.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    text = "Title\nA text that is long enough to be the article of this page."
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(range(5), text) | {
+        5: "\n".join([text] * 4), 6: text, 7: "Short."}
+
+
 def test_crawled_pages(spark, sf01):
     """Articles of the sample crawl, read by a pattern that knows its template."""
     pages = spark.read.parquet(os.path.join(sf01, "pages.parquet"))

@@ -32,9 +32,12 @@ from airshed.llm.url_rules import host_of
 from airshed.sources.tables import read_table
 from airshed.workspace import checkpoint_root, join_path
 
-# Comments, tags with their attributes, and the text between them.
+# Names with or without a value.  Only a quote right after the equals sign opens a quoted value,
+# which may hold a ">"; any other quote is an ordinary character.
+ATTRIBUTES = r"""(?:[\s/]|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))?+)*+"""
+# Comments and tags with their attributes.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({ATTRIBUTES})(?:>|\Z)", re.S)
 LABELS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements whose content is not text of the page.
 RAW = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title",

@@ -72,6 +72,16 @@ def test_marked_wrappers(spark):
         5: "\n".join([text] * 4), 6: text, 7: "Short."}
 
 
+def test_stray_quotes():
+    """A quote opens a value only after an equals sign; markup made up for the test."""
+    for tag in ("p title=Bob's", "p title='a'b'", 'p "', "p 'x", 'p title="a>b" \'', "p title = 'a>b' x=\"", 'p ="',
+                "p title=a=\"b", "p title=\"<b>'\""):
+        html = f"<article><{tag}>First it's here</p><p>Then \"more</p></article>"
+        if tag.endswith('x="'):
+            html = html.replace('"more', "more")
+        assert extraction.main_text(html, None).replace('"', "") == "First it's here\nThen more", tag
+
+
 def test_crawled_pages(spark, sf01):
     """Articles of the sample crawl, read by a pattern that knows its template."""
     pages = spark.read.parquet(os.path.join(sf01, "pages.parquet"))

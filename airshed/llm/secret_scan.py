@@ -2,9 +2,10 @@
 
 Patterns find assignments to credential names, access keys and long hexadecimal
 strings.  Every other run of letters, digits and key punctuation that mixes
-letters with digits is a candidate; a small convolutional network reads its
-characters and those around it, and a candidate that scores above the threshold
-becomes a finding of the kind ``model``.
+letters with digits is a candidate, and so is each part of it between slashes and
+equals signs; a small convolutional network reads its characters and those around
+it, those of a long one in overlapping windows.  A candidate that scores above the
+threshold becomes a finding of the kind ``model``; where several overlap, one.
 
 The network is trained on labelled findings: what the patterns find in a bounded
 sample of the corpus against its long words and numbers, each also shown with
@@ -22,6 +23,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +38,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "model")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+PART = re.compile(r"[^/=]+")
 
 # What the network reads of a candidate: characters before it, of its head and tail, after it.
 BEFORE, VALUE, AFTER = 24, 48, 8
 LENGTH = BEFORE + VALUE + AFTER
+# From one window over a long candidate to the next.
+STEP = 16
 # Characters below this code are told apart; the rest share one code.
 ALPHABET = 128
 EMBEDDED, WIDTH, FILTERS = 8, 5, 32
@@ -65,11 +71,51 @@ def in_order(spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def candidates(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Runs that mix letters with digits and do not touch a finding."""
-    runs = [m.span() for m in CANDIDATE.finditer(text)
-            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
-    return [(a, b) for a, b in runs if not any(s < b and a < e for s, e, _ in found)]
+def candidates(text: str, found: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, int, int]]:
+    """What the network reads, and the finding that it stands for: (start, end, first, last).
+
+    Runs are cut around the findings of the patterns.  A key may hold slashes, or lie
+    between the slashes of a path, so both the run and its parts are read.  A window
+    over a long run stands for all parts that it touches.
+    """
+    def mixed(a: int, b: int) -> bool:
+        return b - a >= SHORTEST and bool(re.search("[0-9]", text[a:b]) and re.search("[A-Za-z]", text[a:b]))
+
+    def windows(a: int, b: int) -> Iterator[tuple[int, int]]:
+        for end in range(min(a + VALUE, b), b + STEP, STEP):
+            yield max(a, min(end, b) - VALUE), min(end, b)
+            if end >= b:
+                break
+
+    found = sorted(found)
+    k = 0
+    for m in CANDIDATE.finditer(text):
+        at, end = m.span()
+        while k < len(found) and found[k][1] <= at:
+            k += 1
+        free = []
+        for start, stop, _ in found[k:]:
+            if start >= end:
+                break
+            free.append((at, start))
+            at = max(at, stop)
+        for a, b in [*free, (at, end)]:
+            if not mixed(a, b):
+                continue
+            parts = [p.span() for p in PART.finditer(text, a, b)]
+            first = last = 0
+            for start, stop in windows(a, b):
+                if b - a <= VALUE:
+                    yield a, b, a, b
+                elif mixed(start, stop):
+                    while parts[first][1] <= start and first < len(parts) - 1:
+                        first += 1
+                    while last < len(parts) - 1 and parts[last + 1][0] < stop:
+                        last += 1
+                    yield start, stop, min(start, parts[first][0]), max(stop, parts[last][1])
+            for c, d in parts:
+                if (c, d) != (a, b) and mixed(c, d):
+                    yield from ((start, stop, c, d) for start, stop in windows(c, d) if mixed(start, stop))
 
 
 def window(text: str, start: int, end: int) -> np.ndarray:
@@ -217,13 +263,21 @@ def train_on(df: DataFrame, text_col: str = "text") -> Network:
 def find_secrets(texts: list[str], net: Network) -> list[list[tuple[int, int, str]]]:
     """The findings of every text, those of the patterns and the network's."""
     found = [base_spans(t) for t in texts]
-    asked = [(i, a, b) for i, t in enumerate(texts) for a, b in candidates(t, found[i])]
-    for k in range(0, len(asked), 4096):
-        part = asked[k:k + 4096]
-        scores = net.scores(np.array([window(texts[i], a, b) for i, a, b in part]))
-        for (i, a, b), score in zip(part, scores):
+    asked = ((i, *c) for i, t in enumerate(texts) for c in candidates(t, found[i]))
+    keys: dict[int, list[tuple[int, int]]] = {}
+    while part := list(islice(asked, 4096)):
+        scores = net.scores(np.array([window(texts[i], a, b) for i, a, b, _, _ in part]))
+        for (i, _, _, first, last), score in zip(part, scores):
             if score >= net.threshold:
-                found[i].append((a, b, "model"))
+                keys.setdefault(i, []).append((first, last))
+    for i, spans in keys.items():
+        joined: list[tuple[int, int]] = []
+        for a, b in sorted(spans):
+            if joined and a < joined[-1][1]:
+                joined[-1] = joined[-1][0], max(b, joined[-1][1])
+            else:
+                joined.append((a, b))
+        found[i] += [(a, b, "model") for a, b in joined]
     return [in_order(spans) for spans in found]
 
 

@@ -6,7 +6,9 @@ sample gives each rule's cost (the time to evaluate it) and its selectivity
 and a text that one rule rejects is not looked at by the next.  The order
 changes the time only: a text stays when no rule rejects it.
 
-Words are runs of characters other than ASCII white space.  A null or empty
+Words are runs of characters other than ASCII white space.  Chinese, Japanese, Thai
+and some other scripts write words without spaces between them, so texts mostly in
+these are not turned away for long words.  A null or empty
 text has no words and is rejected.  Repeated rows are judged alike.  An empty
 table gives no rows.  Columns other than the text are not read, so further
 columns do no harm.
@@ -24,6 +26,9 @@ from airshed.sources.tables import read_table
 from airshed.workspace import materialize
 
 SPACE = r"[\x20\x09-\x0D]+"
+# Thai, Lao, Tibetan, Burmese, Khmer, Tai scripts, kana and Chinese characters with their punctuation.
+UNSPACED = (r"\u0E00-\u109F\u1780-\u17FF\u1950-\u1AAF\u3000-\u312F\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF"
+            r"\uF900-\uFAFF\uFF01-\uFF9F\x{20000}-\x{3FFFF}")
 WINDOW = 5
 SAMPLE_ROWS = 1_000
 
@@ -75,6 +80,7 @@ def measures(text: Column, text_words: Column | None = None) -> dict[str, Column
     return {
         "n_words": F.size(text_words).cast("long"),
         "word_chars": F.length(F.regexp_replace(text, SPACE, "")).cast("long"),
+        "n_unspaced": F.length(F.regexp_replace(text, f"[^{UNSPACED}]+", "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
@@ -94,7 +100,7 @@ def text_rules(m: dict[str, Column]) -> list[Rule]:
     return base_rules(m) + [
         Rule("symbols", 100 * m["n_symbols"] > 10 * m["n_words"]),
         Rule("word_length", (m["word_chars"] < 2 * m["n_words"])
-             | (m["word_chars"] > 12 * m["n_words"])),
+             | (m["word_chars"] > 12 * m["n_words"]) & (2 * m["n_unspaced"] <= m["word_chars"])),
         Rule("repeated_lines", 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
     ]
 

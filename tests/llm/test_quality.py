@@ -58,5 +58,18 @@ def test_clean_texts_stay(spark, sf01):
     assert long_enough.join(kept, "doc_id", "left_anti").count() <= 0.01 * long_enough.count()
 
 
+def test_scripts_without_spaces(spark):
+    """Clean texts stay where words are not set apart; long words of other scripts do not."""
+    # Sentences made up for the test, one a line.
+    lines = {"zh": "第{}个监测站今天早上报告了较低的颗粒物浓度，下午风向改变以后数值略有上升。",
+             "ja": "{}番目の観測所では、今朝の粒子状物質の濃度が低く、午後に風向きが変わると少し上がりました。",
+             "th": "สถานีที่{}รายงานว่าค่าฝุ่นละอองในตอนเช้าต่ำและเพิ่มขึ้นเล็กน้อยในตอนบ่าย",
+             "ko": "{}번째 관측소는 낮은 농도를 보고했습니다.",
+             "junk": "{}" + "loremipsumdolor" * 3}
+    rows = [(k, "\n".join(line.format(i) for i in range(1, 13))) for k, line in lines.items()]
+    kept = quality.keep_good_texts(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert {r.doc_id for r in kept.collect()} == {"zh", "ja", "th", "ko"}
+
+
 def test_empty_table(no_documents):
     assert quality.keep_good_texts(no_documents).count() == 0

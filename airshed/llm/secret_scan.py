@@ -135,6 +135,8 @@ class Network:
     scale: float = 1.0
     shift: float = 0.0
     threshold: float = 0.5
+    # The share of held-out ordinary strings that reach the threshold.
+    false_positives: float = 0.0
 
     @classmethod
     def fresh(cls, rng: np.random.Generator) -> Network:
@@ -203,7 +205,10 @@ def fit(x: np.ndarray, y: np.ndarray, recall: float = RECALL, epochs: int = 8, s
         net.scale -= 0.1 * float((wrong * logits).mean())
         net.shift -= 0.1 * float(wrong.mean())
     secret = np.sort(net.scores(x[held[y[held] == 1]]))
-    net.threshold = max(0.5, float(secret[int((1 - recall) * len(secret))])) if len(secret) else 0.5
+    if len(secret):
+        net.threshold = float(secret[int((1 - recall) * len(secret))])
+    ordinary = net.scores(x[held[y[held] == 0]]) if (y[held] == 0).any() else np.zeros(1)
+    net.false_positives = float((ordinary >= net.threshold).mean())
     return net
 
 

@@ -6,9 +6,9 @@ the sum of squared counts of partly filled windows smallest.  An array holds
 the count of open windows at each level, so a choice costs one pass over the
 levels.
 
-Each partition packs its own documents.  When its input ends, the windows that
-are still open are emptied in order of fill, cut freely, into full windows; the
-last few tokens are cut into windows of power-of-two lengths, which need no
+Each partition packs its own documents.  When its input ends, the fullest of the
+windows that are still open are filled with pieces cut from the emptiest; the
+last tokens, fewer than a window, are cut into windows of power-of-two lengths, which need no
 padding.  So no task waits for another, memory holds open windows only, and no
 sequence is padded whatever the number of partitions.
 
@@ -19,6 +19,7 @@ and the text are not passed on.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,18 +72,21 @@ class WindowPacker:
         return None
 
     def rest(self) -> Iterator[list[Piece]]:
-        """Empty the open windows into full ones and into power-of-two lengths."""
-        pieces = [p for level in reversed(self.open) for w in level for p in w]
-        left = sum(len(p[2]) for p in pieces)
+        """Fill the fullest windows from the emptiest; what is left gets power-of-two lengths."""
+        windows = deque(w for level in self.open for w in level)
+        left = sum(len(p[2]) for w in windows for p in w)
         self.__init__(self.window)
-        pieces.reverse()
+        spare: list[Piece] = []
         while left:
-            size = room = min(self.window, 1 << (left.bit_length() - 1))
-            filled: list[Piece] = []
+            filled = windows.pop() if left >= self.window else []
+            size = self.window if filled else 1 << (left.bit_length() - 1)
+            room = size - sum(len(p[2]) for p in filled)
             while room:
-                row, start, ids, total = pieces.pop()
+                if not spare:
+                    spare = windows.popleft()[::-1]
+                row, start, ids, total = spare.pop()
                 if len(ids) > room:
-                    pieces.append((row, start + room, ids[room:], total))
+                    spare.append((row, start + room, ids[room:], total))
                     ids = ids[:room]
                 filled.append((row, start, ids, total))
                 room -= len(ids)

@@ -62,6 +62,19 @@ def test_sum_of_squares_choice():
         assert options[packer.level_for(size)] == min(options.values())
 
 
+def test_placed_windows_stay_whole():
+    """At the end only the emptiest windows are cut, to fill the others."""
+    packer = packing.WindowPacker(10)
+    for name, size in (("a", 8), ("b", 8), ("c", 7), ("d", 6), ("e", 4)):
+        packer.counts[size] += 1
+        packer.open[size].append([(name, 0, np.arange(size), size)])
+    windows = list(packer.rest())
+    assert [sum(len(p[2]) for p in w) for w in windows] == [10, 10, 10, 2, 1]
+    assert [(w[0][0], len(w[0][2])) for w in windows[:3]] == [("b", 8), ("a", 8), ("c", 7)]
+    placed = sorted((name, start + i) for w in windows for name, start, ids, _ in w for i in range(len(ids)))
+    assert placed == [(n, i) for n, size in zip("abcde", (8, 8, 7, 6, 4)) for i in range(size)]
+
+
 def test_empty_table(no_documents):
     pairs = BytePairs.from_tokenizer(vocabulary_path("byte_bpe_50k.json"))
     assert packing.pack_documents(no_documents, pairs).count() == 0

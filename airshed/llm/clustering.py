@@ -30,11 +30,12 @@ LARGEST = 2 ** 27
 
 
 def fixed_point(df: DataFrame, id_col: str, vector_col: str, dims: int, steps: int) -> DataFrame:
-    """``id`` and ``v``, the components in whole steps of 1 / ``steps``, of every usable vector."""
+    """``id``, ``v``, the components in whole steps of 1 / ``steps``, and ``square``, of every usable vector."""
     finite = F.forall(vector_col, lambda x: F.abs(x.cast("double")) < F.lit(math.inf))
     step = F.transform(vector_col, lambda x: F.greatest(F.lit(-LARGEST), F.least(
         F.lit(LARGEST), F.floor(x.cast("double") * steps))).cast("long"))
-    return df.filter((F.size(vector_col) == dims) & finite).select(F.col(id_col).alias("id"), step.alias("v"))
+    return df.filter((F.size(vector_col) == dims) & finite).select(F.col(id_col).alias("id"), step.alias("v")).withColumn(
+        "square", F.aggregate("v", F.lit(0).cast("long"), lambda a, x: a + x * x))
 
 
 def first_centroids(vectors: DataFrame, k: int, seed: int) -> list[list[int]]:
@@ -43,11 +44,15 @@ def first_centroids(vectors: DataFrame, k: int, seed: int) -> list[list[int]]:
     return [r["v"] for r in vectors.orderBy(drawn, "v").limit(k).collect()]
 
 
-def nearest(vector: Column, centroids: list[list[int]]) -> Column:
-    """Struct of the squared ``distance`` to the nearest centroid and its number ``cluster``."""
+def nearest(centroids: list[list[int]]) -> Column:
+    """Struct of the squared ``distance`` to the nearest centroid and its number ``cluster``.
+
+    The distance of v and c is v * v + c * c - 2 * v * c.
+    """
     def distance(c: list[int]) -> Column:
-        apart = F.zip_with(vector, F.lit(c).cast("array<long>"), lambda x, y: (x - y) * (x - y))
-        return F.aggregate(apart, F.lit(0).cast("long"), lambda a, x: a + x)
+        products = F.zip_with("v", F.lit(c).cast("array<long>"), lambda x, y: x * y)
+        common = F.aggregate(products, F.lit(0).cast("long"), lambda a, x: a + x)
+        return F.col("square") + F.lit(sum(x * x for x in c)).cast("long") - 2 * common
 
     return F.array_min(F.array(*(
         F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in enumerate(centroids))))
@@ -56,7 +61,7 @@ def nearest(vector: Column, centroids: list[list[int]]) -> Column:
 def moved_centroids(vectors: DataFrame, centroids: list[list[int]]) -> list[list[int]]:
     """The floored mean of every centroid's vectors; one without vectors stays where it is."""
     dims = len(centroids[0])
-    sums = (vectors.groupBy(nearest(F.col("v"), centroids)["cluster"].alias("cluster"))
+    sums = (vectors.groupBy(nearest(centroids)["cluster"].alias("cluster"))
             .agg(F.count("*").alias("n"), *(F.sum(F.col("v")[i]).alias(f"s{i}") for i in range(dims))))
     moved = list(centroids)
     for r in sums.collect():
@@ -73,7 +78,7 @@ def cluster_vectors(df: DataFrame, k: int, rounds: int, dims: int, steps: int =
         return vectors.selectExpr("id", "0 AS cluster", "0L AS distance"), []
     for _ in range(rounds):
         centroids = moved_centroids(vectors, centroids)
-    placed = vectors.select("id", nearest(F.col("v"), centroids).alias("near"))
+    placed = vectors.select("id", nearest(centroids).alias("near"))
     return placed.select("id", "near.cluster", "near.distance"), centroids
 
 

@@ -10,9 +10,10 @@ How the work is split:
 
 1.  A translate table lowers A-Z and blanks all other ASCII characters but
     letters in one pass over a text's bytes; splitting gives its terms and a
-    counter their frequencies.  Counters are added up by source within a task,
-    so only one row per source and term leaves it.
-2.  Terms are summed by source, and those in too few documents of a language go.
+    counter their frequencies.  These are added up by source within a task, so
+    that few rows leave it.
+2.  Rows of a term meet in one place, where they are summed by source and over
+    the language, and terms in too few documents go.
 3.  Each language's terms are dealt into blocks.  A block holds the shares of all
     sources for its terms as one matrix, so only one row per pair of sources
     leaves it, not one per pair and term.
@@ -25,63 +26,75 @@ An empty table gives no rows.  Other columns of the input are ignored.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airshed.llm.batches import text_chunks
 from airshed.sources.tables import read_table
 from airshed.workspace import materialize
 
 # Letters and all bytes of non-ASCII characters stay, in lower case; other bytes become blanks.
 TERM_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if b > 127 else 32 for b in range(256))
-# (source, term) counters that a task holds before it hands them on.
-HELD_COUNTERS = 1_000_000
+# Terms of single texts that a task holds before it adds them up.
+HELD_COUNTS = 4_000_000
 # Shares in the matrix of one block of terms.
-BLOCK_SHARES = 2_000_000
+BLOCK_SHARES = 500_000
 
 
 def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (lang, source, term, n, docs) summed over texts; a null term stands for the source itself."""
-    found: dict[tuple[str, str], Counter] = defaultdict(Counter)
-    holders: dict[tuple[str, str], Counter] = defaultdict(Counter)
-
-    def rows() -> pa.RecordBatch:
-        flat = [(lang, source, term, n, holders[lang, source][term])
-                for (lang, source), terms in found.items() for term, n in terms.items()]
-        flat += [(lang, source, None, 0, 0) for lang, source in found]
-        lang, source, term, n, docs = zip(*flat) if flat else ([],) * 5
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(source, pa.string()),
-             pa.array(term, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()), pa.array(docs, pa.int64())],
-            ["lang", "source", "term", "n", "docs"])
+    sources: dict[tuple[str, str], int] = {}
+    held: list[pa.Table] = []
+
+    def summed() -> Iterator[pa.RecordBatch]:
+        sums = pa.concat_tables(held).group_by(["source", "term"], use_threads=False).aggregate(
+            [("n", "sum"), ("n", "count")])
+        lang, source = (pa.array(names, pa.string()).take(sums["source"].combine_chunks()) for names in zip(*sources))
+        return iter(pa.table([lang, source, *(sums[c] for c in ("term", "n_sum", "n_count"))],
+                             ["lang", "source", "term", "n", "docs"]).to_batches())
 
     for batch in batches:
-        texts = batch.column("text").cast(pa.binary())
-        for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
-            terms = Counter(text.as_py().translate(TERM_BYTES).split())
-            total = found[lang, source]
-            for term, n in terms.items():
-                total[term] += n
-            holders[lang, source].update(terms.keys())
-        if sum(map(len, found.values())) > HELD_COUNTERS:
-            yield rows()
-            found.clear()
-            holders.clear()
-    yield rows()
+        keys = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist()))
+        for first, texts in text_chunks(batch, "text"):
+            terms, counts, sizes = [], [], []
+            for text in texts:
+                found = Counter((text or b"").translate(TERM_BYTES).split())
+                terms += found
+                counts += found.values()
+                sizes.append(len(found))
+            source = np.array([sources.setdefault(k, len(sources)) for k in keys[first:first + len(texts)]])
+            # One more row for each text, without a term: its source counts even if it has none.
+            held.append(pa.table({
+                "source": np.concatenate([np.repeat(source, sizes), source]),
+                "term": pa.chunked_array([pa.array(terms, pa.binary()).cast(pa.string()), pa.nulls(len(texts), pa.string())]),
+                "n": np.array(counts + [0] * len(texts), np.int64)}))
+        if sum(map(len, held)) > HELD_COUNTS:
+            yield from summed()
+            held.clear()
+    if held:
+        yield from summed()
 
 
 def term_counts(df: DataFrame, text_col: str = "text", lang_col: str = "lang",
                 source_col: str = "source") -> DataFrame:
-    """Occurrences ``n`` and documents ``docs`` of every term by ``lang`` and ``source``."""
-    texts = df.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
-                        for c, name in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))))
+    """Occurrences ``n`` and documents ``docs`` of every term by ``lang`` and ``source``.
+
+    The rows of a term lie in one partition, whatever their source.
+    """
+    def filled(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+    texts = df.select(filled(text_col).cast("binary").alias("text"), filled(lang_col).alias("lang"),
+                      filled(source_col).alias("source"))
     rows = texts.mapInArrow(_term_rows, "lang string, source string, term string, n long, docs long")
-    return rows.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return (rows.repartition("lang", "term").groupBy("lang", "source", "term")
+            .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
 
 
 def _pair_rows(block: pa.Table) -> pa.Table:
@@ -112,21 +125,19 @@ def audit_sources(df: DataFrame, least_docs: int = 10, top_terms: int = 10, **co
     Part ``pair`` compares a source with every other of its language, part ``term``
     lists its ``top_terms`` most outstanding terms.  ``columns`` go to ``term_counts``.
     """
-    counts = materialize(term_counts(df, **columns))
-    common = (counts.filter("term IS NOT NULL").groupBy("lang", "term")
-              .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-              .filter(F.col("docs") >= least_docs).drop("docs"))
-    held = materialize(counts.drop("docs").join(common, ["lang", "term"]))
+    everywhere = Window.partitionBy("lang", "term")
+    held = materialize(
+        term_counts(df, **columns)
+        .select("lang", "source", "term", "n", F.sum("n").over(everywhere).alias("lang_n"),
+                F.sum("docs").over(everywhere).alias("docs"))
+        .filter((F.col("docs") >= least_docs) | F.col("term").isNull()).drop("docs"))
     langs = held.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
-    totals = held.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = materialize(
-        counts.filter("term IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left")
-        .join(langs, "lang", "left").na.fill(0))
+    sources = materialize(held.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(langs, "lang"))
 
     def share(n: str, total: str) -> str:
         return f"1 + (1000000000BD * ({n} + 2)) div ({total} + 2 * terms)"
 
-    rated = held.join(sources, ["lang", "source"]).selectExpr(
+    rated = held.filter("term IS NOT NULL").join(sources, ["lang", "source"]).selectExpr(
         "lang", "source", "term", f"{share('n', 'total')} AS share", f"{share('lang_n', 'lang_total')} AS usual")
     sizes = sources.groupBy("lang").agg(
         F.ceil(F.greatest(F.lit(1), F.count("*") * F.max("terms") / BLOCK_SHARES)).cast("int").alias("blocks"))

@@ -41,7 +41,7 @@ MARKUP = re.compile(
 LABELS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements whose content is not text of the page.
 RAW = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title",
-       "select", "math", "canvas", "audio", "video"}
+       "select", "math", "canvas", "audio", "video", "button"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbody", "tr", "td", "th",
               "header", "footer", "nav", "aside", "form", "ul", "ol", "dl", "blockquote", "figure",
               "center", "fieldset", "details", "dialog", "menu"}
@@ -50,15 +50,18 @@ BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd"
 # Table parts that end where the next one begins: what closes, up to which element.
 ENDED_BY = {"td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
             "tr": ({"tr"}, {"table"}), "tbody": ({"tbody"}, {"table"})}
-LEFT_OUT = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
+LEFT_OUT = {"nav", "footer", "aside", "form", "menu", "dialog"}
 # Words in a class, id or role that mark parts around an article.
 AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|alert|"
     r"newsletter|subscribe|popup|modal|sidebar|side|widget|related|recommended|share|sharing|social|"
     r"comments?|replies|respond|disqus|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|"
     r"footer|header|masthead|toolbar|search|login|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# The header of an article holds its title: so named, or any header within an article.
+OWN_HEADER = re.compile(r"(?:^|(?<=\s))(?:entry|post|article|story|content)[_-]+header(?=$|[\s_-])", re.I)
+ANY_HEADER = re.compile(r"header", re.I)
 # Elements that are a layout around an article only if they hold the main element.
-ASIDE = {"nav", "footer", "aside", "menu", "dialog", "button", "header"}
+ASIDE = {"nav", "footer", "aside", "menu", "dialog", "header"}
 # Parts whose text can be longer than a short article's.
 LONG = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus|cookies?|consent|notice|modal|popup)"
                   r"(?:$|[\s_-])", re.I)
@@ -79,10 +82,12 @@ class Container:
 
     def __init__(self, tag: str, path: str, above: tuple[int, ...], labels: dict[str, str], inside: set[str]):
         self.tag, self.path, self.above, self.labels = tag, path, above, " ".join(labels.values())
-        by_tag = tag in LEFT_OUT or tag == "header" and not inside & {"article", "main"}
-        by_label = tag not in ("html", "body", "article", "main") and bool(AROUND.search(self.labels))
+        own = ANY_HEADER if "article" in inside else OWN_HEADER
+        by_tag = tag in LEFT_OUT or (tag == "header" and not inside & {"article", "main"}
+                                     and not own.search(self.labels))
+        by_label = tag not in ("html", "body", "article", "main") and bool(AROUND.search(own.sub("", self.labels)))
         self.marked = by_tag or by_label
-        self.named = by_tag or by_label and bool(AROUND.search(labels.get("class", "")))
+        self.named = by_tag or by_label and bool(AROUND.search(own.sub("", labels.get("class", ""))))
 
 
 class Block:
@@ -138,7 +143,8 @@ def read_page(html: str, path: str | None = None) -> tuple[list[Container], list
         if tag in RAW:
             if not m[1] and not m[3].endswith("/"):
                 close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                at = close.end() if close else len(html)
+                # An open button ends somewhere in the text around it.
+                at = close.end() if close else at if tag == "button" else len(html)
         elif tag == "br":
             add(" ")
         elif tag == "a":

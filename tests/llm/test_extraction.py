@@ -96,3 +96,18 @@ def test_crawled_pages(spark, sf01):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert extraction.extract_pages(none).count() == 0
+
+
+def test_headers_of_articles_and_buttons():
+    """An article's own header holds its title; buttons are no text of it."""
+    body = "<p>The text of the article, long enough.</p>" * 5
+    for name in ("entry-header", "post-header", "article-header wide"):
+        for tag in ("header", "div"):
+            title = f"<{tag} class='{name}'><h1>Title</h1></{tag}>"
+            for around in ("article", "div", "main"):
+                # A page made up for the test.
+                page = (f"<header class=site-header>Site</header><{around}>{title}<p>Before <button class=x>Subscribe "
+                        f"<b>now</b></button>after</p>{body}</{around}><footer>End</footer>")
+                lines = extraction.main_text(page, None).split("\n")
+                assert lines == ["Title", "Before after", *["The text of the article, long enough."] * 5], (page, lines)
+    assert extraction.main_text("<p>One <button>two<p>three", None) == "One two\nthree"

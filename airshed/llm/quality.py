@@ -112,8 +112,9 @@ def order_rules(df: DataFrame, rules: list[Rule], text_col: str = "text",
     sample = df.select(text_col)
     if rows > sample_rows:
         sample = sample.sample(fraction=sample_rows / rows, seed=7)
-    # One partition, so that the time of a run is the rule's and not the scheduler's.
-    sample = materialize(sample.coalesce(1))
+    # Sampled where the rows lie, then brought together, so that the time of a run is the rule's
+    # and not the scheduler's.
+    sample = materialize(sample.repartition(1))
 
     def seconds_and_rejected(rule: Rule) -> tuple[float, int]:
         began = time.perf_counter()
@@ -154,11 +155,14 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     order = order_rules(docs, text_rules(measures(F.col("text"))))
     measured = docs.select("doc_id", *(c.alias(n) for n, c in measures(F.col("text")).items()))
     figures = {n: F.col(n) for n in measured.columns}
-    rejected_by = first_rejection(text_rules(figures), order)
+    rules = text_rules(figures)
+    kept = first_rejection(rules, order).isNull()
+    # Named in the listed order, so that measured times don't change the result.
+    rejected_by = first_rejection(rules, [r.name for r in rules])
     base_failed = F.lit(False)
     for rule in base_rules(figures):
         base_failed = base_failed | rule.reject
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), rejected_by.isNull().alias("kept"),
+        base_failed.alias("base_failed"), kept.alias("kept"),
         rejected_by.alias("rejected_by"))

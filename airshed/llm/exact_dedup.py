@@ -97,14 +97,14 @@ def drop_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated = marked.filter("kept").groupBy("id", "length", "digest").count().filter("count > 1").drop("count")
     key = F.struct(F.col(id_col).alias("id"), F.coalesce(F.length(text_col), F.lit(0)).alias("length"),
                    F.unhex(F.sha2(normalised(F.col(text_col)).cast("binary"), 256)).alias("digest"))
-    keyed = df.withColumn("_key", key)
+    keyed = df.select(key.alias("key"), F.struct("*").alias("row"))
 
-    def same(other: DataFrame):
-        return (keyed["_key.id"].eqNullSafe(other["id"]) & (keyed["_key.length"] == other["length"])
-                & (keyed["_key.digest"] == other["digest"]))
+    def same(other: DataFrame) -> Column:
+        return (keyed["key.id"].eqNullSafe(other["id"]) & (keyed["key.length"] == other["length"])
+                & (keyed["key.digest"] == other["digest"]))
 
     left = keyed.join(gone, same(gone), "left_anti")
     if repeated.isEmpty():
-        return left.drop("_key")
-    again = left.join(repeated, same(repeated), "left_semi").dropDuplicates(["_key"])
-    return left.join(repeated, same(repeated), "left_anti").unionByName(again).drop("_key")
+        return left.select("row.*")
+    again = left.join(repeated, same(repeated), "left_semi").dropDuplicates(["key"])
+    return left.join(repeated, same(repeated), "left_anti").unionByName(again).select("row.*")

@@ -47,3 +47,10 @@ def test_dropping_keeps_one_row_of_each_group(spark, sf01):
 
 def test_empty_table(no_documents):
     assert exact_dedup.mark_duplicates(no_documents).count() == 0
+
+
+def test_dropping_keeps_all_columns(spark):
+    rows = spark.createDataFrame([(1, "a b", "x"), (2, "ab", "y"), (1, "a b", "z"), (None, None, None)],
+                                 "doc_id long, text string, _key string")
+    assert sorted((r.doc_id or 0, r["_key"] is None) for r in exact_dedup.drop_duplicates(rows).collect()) == [
+        (0, True), (1, False)]

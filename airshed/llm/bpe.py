@@ -38,8 +38,10 @@ EDGE_POINT = 0x110000
 WHITE_SPACE = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 MULTIPLIER = 0x9E3779B97F4A7C15
-CACHE_SLOTS = 1 << 22
-CACHE_IDS = 1 << 23
+CACHE_SLOTS = 1 << 21
+CACHE_IDS = 1 << 22
+# Powers of a multiplier that are kept; larger ones are products of two.
+POWERS = 1 << 14
 
 
 @functools.cache
@@ -92,14 +94,15 @@ def piece_starts(points: np.ndarray) -> np.ndarray:
 
 
 @functools.cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of MULTIPLIER and of its inverse modulo 2**64, 2**bits of each."""
-    out = []
-    for base in (MULTIPLIER, pow(MULTIPLIER, -1, 1 << 64)):
-        steps = np.full(1 << bits, base, np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+def _powers(base: int) -> np.ndarray:
+    """The first POWERS powers of ``base`` modulo 2**64."""
+    return np.multiply.accumulate(np.array([1] + [base] * (POWERS - 1), np.uint64))
+
+
+def _power_steps(base: int, count: int) -> np.ndarray:
+    """Every POWERS-th power of ``base``, up to at least the ``count``-th power."""
+    step = pow(base, POWERS, 1 << 64)
+    return np.multiply.accumulate(np.array([1] + [step] * (count // POWERS), np.uint64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -111,11 +114,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def span_hashes(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of ``points``, equal for equal contents."""
-    up, down = _powers(max(1, int(len(points)).bit_length()))
     value = mix(points.astype(np.uint64) + np.uint64(MULTIPLIER))
+    for i, step in enumerate(_power_steps(MULTIPLIER, len(points))):
+        part = value[i * POWERS:(i + 1) * POWERS]
+        part *= _powers(MULTIPLIER)[:len(part)] * step
     total = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum(value * up[:len(points)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    np.cumsum(value, out=total[1:])
+    inverse = pow(MULTIPLIER, -1, 1 << 64)
+    down = _powers(inverse)[start % POWERS] * _power_steps(inverse, len(points))[start // POWERS]
+    return mix((total[end] - total[start]) * down + (end - start).astype(np.uint64))
 
 
 class BytePairs:

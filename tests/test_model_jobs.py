@@ -39,7 +39,9 @@ def test_forest_and_boosted_jobs(spark):
 def _data_without_autumn(spark, scratch):
     """A data set whose readings end in August, and a function that delivers the rest."""
     source, root = os.path.join(data_root(), "sf0.001"), os.path.join(scratch, "data")
-    shutil.copytree(source, root, ignore=shutil.ignore_patterns("readings.parquet"))
+    os.makedirs(root)
+    for name in ("sites", "reanalysis", "fire_detections", "sat_rows", "sat_grids", "scenarios"):
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     readings = DataSet(spark, source).readings
     path = os.path.join(root, "readings.parquet")
     readings.where("month(ts) < 9").write.parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,23 +55,26 @@ def fit_forest(train: DataFrame, features: list[str], target: str, trees: int =
     return pipe.fit(train)
 
 
-def fit_boosted(train: DataFrame, features: list[str], target: str, iterations: int = 500,
-                step: float = 0.05, max_depth: int = 8, row_fraction: float = 0.8,
-                feature_fraction: float = 0.8, seed: int = 42, max_bins: int = 64) -> PipelineModel:
-    """Gradient-boosted regression trees with row and feature sampling."""
-    gbt = GBTRegressor(
-        featuresCol=VECTOR_COL, labelCol=target, predictionCol="pred_pm25", maxIter=iterations,
-        stepSize=step, maxDepth=max_depth, subsamplingRate=row_fraction,
-        featureSubsetStrategy=str(feature_fraction), maxBins=max_bins, seed=seed, lossType="squared")
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=VECTOR_COL, handleInvalid="error"), gbt])
-    return pipe.fit(train)
+def hold_out_groups(rows: DataFrame, keys: list[str], seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
+    """Add ``is_test``, true on all rows of about ``test_fraction`` of the groups that share ``keys``.
+
+    Groups are ordered by a seeded hash of their keys.  Of two groups or more at
+    least one is held out; a single group trains.
+    """
+    place = F.xxhash64(F.lit(seed), *keys).cast("double")
+    groups = rows.select(*keys).distinct().withColumn("place", place)
+    edge, n = groups.agg(F.percentile("place", F.lit(test_fraction)), F.count("*")).first()
+    return rows.withColumn("is_test", place <= F.lit(edge) if n > 1 else F.lit(False))
+
+
+def forest_importances(model: PipelineModel) -> list[float]:
+    return model.stages[-1].featureImportances.toArray().tolist()
 
 
-def importances(spark: SparkSession, model: PipelineModel, features: list[str], label: str,
+def importances(spark: SparkSession, values: list[float], features: list[str], label: str,
                 k: int | None = None) -> DataFrame:
     """Features by descending importance (ties by name), ranked from 1, the first ``k`` if given."""
-    imp = model.stages[-1].featureImportances.toArray().tolist()
-    rows = sorted(zip(features, imp), key=lambda t: (-t[1], t[0]))
+    rows = sorted(zip(features, values), key=lambda t: (-t[1], t[0]))
     if k is not None:
         rows = rows[:k]
     return spark.createDataFrame(

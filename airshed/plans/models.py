@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from airshed.columns import DAILY_FEATURES
 from airshed.functions.aqi import pm25_category, pm25_color
 from airshed.functions.values import decimal_text
+from airshed.operators.boosting import BoostedTrees, BoostingConfig, fit_boosted
 from airshed.operators.cleaning import complete_cases
 from airshed.operators.layers import heat_points
 from airshed.operators.ml import (
-    fit_boosted, fit_forest, importances, mean_baseline_mae, regression_metrics, split_flags,
+    fit_forest, forest_importances, hold_out_groups, importances, mean_baseline_mae, regression_metrics, split_flags,
 )
 from airshed.plans.features import daily_features
 from airshed.plans.stations import daily_panel
@@ -71,7 +72,7 @@ def daily_forest_model(spark: SparkSession, root: str, out: str | None = None, t
     model = fit_forest(train, DAILY_FEATURES, TARGET, trees, max_depth)
     scored = model.transform(rows).select(*SCORED_COLUMNS)
     _report(spark, out, "forest", scored, train)
-    importances(spark, model, DAILY_FEATURES, "forest", 15).write.mode("overwrite").parquet(
+    importances(spark, forest_importances(model), DAILY_FEATURES, "forest", 15).write.mode("overwrite").parquet(
         join_path(out, "forest_importance"))
     _save_and_check(model, join_path(out, "forest_model"), rows, scored)
     set_mark(spark, join_path(out, "forest_model"), data)
@@ -83,59 +84,55 @@ def daily_forest_model(spark: SparkSession, root: str, out: str | None = None, t
 
 
 def daily_boosted_model(spark: SparkSession, root: str, out: str | None = None,
-                        iterations: int = 500) -> DataFrame:
+                        cfg: BoostingConfig = BoostingConfig()) -> DataFrame:
     """Gradient-boosted trees on the 20 daily features, with per-site summaries and heat points."""
     ds = DataSet(spark, root)
     out = out or job_dir(spark, "daily_boosted_model", root)
     data = files_mark(spark, root, INPUTS)
     rows = model_rows(ds)
     train = rows.where(~F.col("is_test"))
-    model = fit_boosted(train, DAILY_FEATURES, TARGET, iterations)
-    scored = model.transform(rows).select(*SCORED_COLUMNS)
+    model = fit_boosted(train, DAILY_FEATURES, TARGET, ["site", "date"], cfg)
+    path = join_path(out, "boosted_model")
+    model.save(spark, path)
+    set_mark(spark, path, data)
+    model.predict(rows, "pred_pm25").select(*SCORED_COLUMNS).write.mode("overwrite").parquet(join_path(out, "scored"))
+    scored = spark.read.parquet(join_path(out, "scored"))
+    again = BoostedTrees.load(spark, path).predict(rows, "pred_pm25").select(*SCORED_COLUMNS)
+    if not scored.exceptAll(again).isEmpty():
+        raise RuntimeError(f"model reloaded from {path} scores differently")
     _report(spark, out, "boosted", scored, train)
-    importances(spark, model, DAILY_FEATURES, "boosted").write.mode("overwrite").parquet(
+    importances(spark, model.importances(), DAILY_FEATURES, "boosted").write.mode("overwrite").parquet(
         join_path(out, "boosted_importance"))
-    _save_and_check(model, join_path(out, "boosted_model"), rows, scored)
-    set_mark(spark, join_path(out, "boosted_model"), data)
     site_means = scored.groupBy("site").agg(F.avg("pred_pm25").alias("mean_pred_pm25"))
     (site_means.withColumn("category", pm25_category("mean_pred_pm25"))
      .write.mode("overwrite").parquet(join_path(out, "site_predictions")))
     heat_points(scored.select("site", "pred_pm25"), ds.sites, "pred_pm25").write.mode("overwrite").parquet(
         join_path(out, "heat_points"))
-    scored.write.mode("overwrite").parquet(join_path(out, "scored"))
     set_mark(spark, join_path(out, "scored"), data)
-    return spark.read.parquet(join_path(out, "scored"))
+    return scored
 
 
-def _saved_or_fit(spark: SparkSession, path: str, data: str, fit) -> PipelineModel:
-    if not has_mark(spark, path, data):
-        fit().write().overwrite().save(path)
-        set_mark(spark, path, data)
-    return PipelineModel.load(path)
-
-
-def feature_importance(spark: SparkSession, root: str, trees: int = 300, iterations: int = 500,
-                       max_depth: int = 8) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, trees: int = 300, max_depth: int = 8,
+                       cfg: BoostingConfig = BoostingConfig()) -> DataFrame:
     """Forest importances (top 15) and boosted-tree importances (all 20), ranked per model.
 
-    Reuses the pipelines the model jobs saved for this data, as a later run
+    Reuses the models that the model jobs saved for this data, as a later run
     would, and fits (and saves) them when they are missing or the data changed.
     """
-    ds = DataSet(spark, root)
     data = files_mark(spark, root, INPUTS)
-    rows = None
-
-    def train():
-        nonlocal rows
-        rows = rows if rows is not None else model_rows(ds)
-        return rows.where(~F.col("is_test"))
-
-    forest = _saved_or_fit(spark, join_path(job_dir(spark, "daily_forest_model", root), "forest_model"), data,
-                           lambda: fit_forest(train(), DAILY_FEATURES, TARGET, trees, max_depth))
-    boosted = _saved_or_fit(spark, join_path(job_dir(spark, "daily_boosted_model", root), "boosted_model"), data,
-                            lambda: fit_boosted(train(), DAILY_FEATURES, TARGET, iterations))
-    return importances(spark, forest, DAILY_FEATURES, "forest", 15).unionByName(
-        importances(spark, boosted, DAILY_FEATURES, "boosted"))
+    forest = join_path(job_dir(spark, "daily_forest_model", root), "forest_model")
+    boosted = join_path(job_dir(spark, "daily_boosted_model", root), "boosted_model")
+    missing = [path for path in (forest, boosted) if not has_mark(spark, path, data)]
+    if missing:
+        train = model_rows(DataSet(spark, root)).where(~F.col("is_test"))
+        if forest in missing:
+            fit_forest(train, DAILY_FEATURES, TARGET, trees, max_depth).write().overwrite().save(forest)
+        if boosted in missing:
+            fit_boosted(train, DAILY_FEATURES, TARGET, ["site", "date"], cfg).save(spark, boosted)
+        for path in missing:
+            set_mark(spark, path, data)
+    return importances(spark, forest_importances(PipelineModel.load(forest)), DAILY_FEATURES, "forest", 15).unionByName(
+        importances(spark, BoostedTrees.load(spark, boosted).importances(), DAILY_FEATURES, "boosted"))
 
 
 def site_markers(scored: DataFrame, sites: DataFrame) -> DataFrame:
@@ -148,11 +145,11 @@ def site_markers(scored: DataFrame, sites: DataFrame) -> DataFrame:
                          pm25_color("mean_pred").alias("color"), label.alias("label"))
 
 
-def predicted_pm25_markers(spark: SparkSession, root: str, iterations: int = 500) -> DataFrame:
+def predicted_pm25_markers(spark: SparkSession, root: str, cfg: BoostingConfig = BoostingConfig()) -> DataFrame:
     """Annual map markers from the boosted trees' daily predictions, reusing those saved for this data."""
     path = join_path(job_dir(spark, "daily_boosted_model", root), "scored")
     if not has_mark(spark, path, files_mark(spark, root, INPUTS)):
-        daily_boosted_model(spark, root, iterations=iterations)
+        daily_boosted_model(spark, root, cfg=cfg)
     return site_markers(spark.read.parquet(path), DataSet(spark, root).sites)
 
 
@@ -160,18 +157,6 @@ def predicted_pm25_markers(spark: SparkSession, root: str, iterations: int = 500
 FORECAST_FEATURES = [TARGET] + [f for f in DAILY_FEATURES if f != "city_id"]
 
 
-def hold_out_sites(rows: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    """Add ``is_test``, true on all rows of about a fifth of the sites.
-
-    Sites are ordered by a seeded hash of their name.  Of two sites or more at
-    least one is held out; a single site trains.
-    """
-    sites = rows.select("site").distinct().withColumn("place", F.xxhash64(F.lit(seed), "site").cast("double"))
-    edge, n = sites.agg(F.percentile("place", F.lit(test_fraction)), F.count("*")).first()
-    place = F.xxhash64(F.lit(seed), "site").cast("double")
-    return rows.withColumn("is_test", place <= F.lit(edge) if n > 1 else F.lit(False))
-
-
 def pm25_forecast_next_day(spark: SparkSession, root: str, out: str | None = None, trees: int = 100,
                            max_depth: int = 8) -> DataFrame:
     """Each site's PM2.5 of the next day from its daily features, tested on sites never trained on.
@@ -186,7 +171,7 @@ def pm25_forecast_next_day(spark: SparkSession, root: str, out: str | None = Non
     rows = complete_cases(daily_features(ds), FORECAST_FEATURES, ["site", "date"])
     next_day = daily_panel(ds.readings).select("site", F.date_sub("date", 1).alias("date"), F.col(TARGET).alias("actual"))
     rows = rows.join(next_day, ["site", "date"], "left").withColumns({c: F.col(c).cast("double") for c in FORECAST_FEATURES})
-    rows = materialize(hold_out_sites(rows))
+    rows = materialize(hold_out_groups(rows, ["site"]))
     train = rows.where(~F.col("is_test") & F.col("actual").isNotNull())
     if train.isEmpty():
         scored = rows.withColumn("pred_pm25", F.col(TARGET))

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from airshed.columns import DAILY_FEATURES
+from airshed.operators.boosting import BoostingConfig
 from airshed.operators.network import NetworkConfig
 from airshed.plans import features, models, network
 from airshed.sources.tables import DataSet
@@ -26,7 +27,7 @@ def test_forest_and_boosted_jobs(spark):
         assert os.path.exists(os.path.join(out, name))
     imp = spark.read.parquet(os.path.join(out, "forest_importance")).orderBy("rank").collect()
     assert len(imp) == 15 and all(a.importance >= b.importance for a, b in zip(imp, imp[1:]))
-    boosted = models.daily_boosted_model(spark, root, out=out, iterations=5)
+    boosted = models.daily_boosted_model(spark, root, out=out, cfg=BoostingConfig(trees=5))
     assert boosted.count() == complete
     imp = spark.read.parquet(os.path.join(out, "boosted_importance")).collect()
     assert sorted(r.feature for r in imp) == sorted(DAILY_FEATURES)
@@ -50,15 +51,15 @@ def _data_without_autumn(spark, scratch):
 
 def test_saved_tree_models_follow_the_data(spark, scratch):
     root, deliver_autumn = _data_without_autumn(spark, scratch)
-    first = models.feature_importance(spark, root, trees=4, iterations=3, max_depth=3).collect()
+    first = models.feature_importance(spark, root, trees=4, max_depth=3, cfg=BoostingConfig(trees=3)).collect()
     assert [r["rank"] for r in first] == [*range(1, 16), *range(1, 21)]
-    assert models.feature_importance(spark, root, trees=9, iterations=9, max_depth=3).collect() == first
-    markers = models.predicted_pm25_markers(spark, root, iterations=3)
+    assert models.feature_importance(spark, root, trees=9, max_depth=3, cfg=BoostingConfig(trees=9)).collect() == first
+    markers = models.predicted_pm25_markers(spark, root, cfg=BoostingConfig(trees=3))
     assert markers.columns == ["site", "lat", "lon", "mean_pred", "category", "color", "label"]
     for r in markers.collect():
         assert r["label"] == f"<b>{r['site']}</b><br>PM2.5: {r['mean_pred']:.1f}<br>AQI: {r['category']}"
     deliver_autumn()
-    assert models.feature_importance(spark, root, trees=4, iterations=3, max_depth=3).collect() != first
+    assert models.feature_importance(spark, root, trees=4, max_depth=3, cfg=BoostingConfig(trees=3)).collect() != first
 
 
 def test_saved_network_follows_the_data(spark, scratch):

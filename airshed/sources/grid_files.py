@@ -1,6 +1,6 @@
 """Gridded weather files (time x latitude x longitude cubes) flattened to lattice rows.
 
-Files are found with Spark's ``binaryFile`` source and decoded on the
+Classic NetCDF files are read directly, by slices of time.  Files of other formats are found with Spark's ``binaryFile`` source and decoded on the
 executors by a caller-supplied function, one file per task, into rows of
 ``(valid_time, latitude, longitude, <variables>)``; the rows are then written
 partitioned by date like the weather table.  A decoder takes the file's bytes
@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.columns import WEATHER_VARIABLES
-from airshed.sources.weather import typed_weather, write_weather
+from airshed.sources.netcdf import cube_rows, open_input, read_header
+from airshed.sources.rasters import write_partitioned
+from airshed.sources.weather import WEATHER_COLUMNS, typed_weather, write_weather
+from airshed.workspace import join_path, write_report
 
 CubeDecoder = Callable[[bytes], tuple[np.ndarray, np.ndarray, np.ndarray, dict]]
 
@@ -58,3 +61,16 @@ def ingest_cube_files(spark: SparkSession, root: str, decoder: CubeDecoder, out:
     write_weather(typed_weather(rows), path)
     return spark.read.parquet(path).select("valid_time", "latitude", "longitude", *WEATHER_VARIABLES,
                                            F.col("date"))
+
+
+def ingest_netcdf_cube(spark: SparkSession, path: str, out: str, slice_steps: int | None = None) -> DataFrame:
+    """Load a classic NetCDF cube of any size into the weather table under ``out``, written by date.
+
+    Tasks read slices of time, so none holds the file.  The cube's variables are
+    listed beside the table.
+    """
+    with open_input(path) as source:
+        variables = [{"name": v.name, "axes": list(v.axes), "shape": list(v.shape)} for v in read_header(source).values()]
+    write_report(spark, join_path(out, "variables"), variables, "name string, axes array<string>, shape array<long>")
+    write_partitioned(typed_weather(cube_rows(spark, path, slice_steps=slice_steps)), join_path(out, "weather"), ["date"])
+    return spark.read.parquet(join_path(out, "weather")).select(*WEATHER_COLUMNS)

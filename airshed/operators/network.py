@@ -4,9 +4,10 @@ MLlib has no multilayer-perceptron regressor, so the network is written out
 in NumPy: ReLU hidden layers, one linear output, squared-error loss and the
 Adam optimiser.  Training rows are split into shards by a hash of their key.
 Each round broadcasts the current weights, every shard runs a few local
-epochs of mini-batch Adam in a ``mapInPandas`` task, and the driver averages
-the shards' weights by row count (federated averaging).  Only weights and
-per-epoch losses reach the driver, never training rows.
+epochs of mini-batch Adam in a ``mapInPandas`` task, and the shards' weights are
+averaged by row count (federated averaging).  Their weighted sums are added up on
+the executors, so the driver gets few arrays however many shards there are, and
+never training rows.
 """
 
 from __future__ import annotations
@@ -21,10 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-SHARD_SCHEMA = (
-    "shard int, n_train long, n_val long, params array<double>, m array<double>, v array<double>, "
-    "steps long, loss array<double>, mae array<double>, val_loss array<double>, val_mae array<double>"
-)
+from airshed.operators.sums import tree_sum
 
 ADAM_BETA1, ADAM_BETA2, ADAM_EPS = 0.9, 0.999, 1e-7
 
@@ -39,8 +37,13 @@ class NetworkConfig:
     learning_rate: float = 1e-3
     local_epochs: int = 10
     seed: int = 42
-    max_shards: int = 8
     rows_per_shard: int = 64
+    # Few rows train on few shards; more get as many as keep each at this size.
+    few_shards: int = 8
+    most_rows_per_shard: int = 20_000
+
+    def shards(self, rows: int) -> int:
+        return max(1, min(self.few_shards, rows // self.rows_per_shard), -(-rows // self.most_rows_per_shard))
 
 
 @dataclass
@@ -157,11 +160,11 @@ def train_shard(frames: Iterator[pd.DataFrame], state: dict, cfg: NetworkConfig,
         else:
             hist["val_loss"].append(0.0)
             hist["val_mae"].append(0.0)
-    yield pd.DataFrame({
-        "shard": [shard], "n_train": [len(yt)], "n_val": [len(yv)],
-        "params": [flatten(params)], "m": [flatten(m)], "v": [flatten(v)], "steps": [steps],
-        "loss": [hist["loss"]], "mae": [hist["mae"]], "val_loss": [hist["val_loss"]], "val_mae": [hist["val_mae"]],
-    })
+    n, n_val = len(yt), len(yv)
+    yield pd.DataFrame({"sums": [np.concatenate([
+        [n, n_val, n * steps], *(n * flatten(part) for part in (params, m, v)),
+        n * np.array(hist["loss"]), n * np.array(hist["mae"]),
+        n_val * np.array(hist["val_loss"]), n_val * np.array(hist["val_mae"])]).tobytes()]})
 
 
 def fit_network(spark: SparkSession, data: DataFrame, n_features: int, cfg: NetworkConfig,
@@ -177,6 +180,7 @@ def fit_network(spark: SparkSession, data: DataFrame, n_features: int, cfg: Netw
     state = {"shapes": shapes, "params": flatten(params), "m": np.zeros(sum(p.size for p in params)),
              "v": np.zeros(sum(p.size for p in params)), "steps": 0}
     history: list[dict] = []
+    parts = data.rdd.getNumPartitions()
     done = 0
     round_no = 0
     while done < cfg.epochs:
@@ -186,27 +190,18 @@ def fit_network(spark: SparkSession, data: DataFrame, n_features: int, cfg: Netw
         def run(frames, bc=bc, n_epochs=n_epochs, round_no=round_no):
             return train_shard(frames, bc.value, cfg, n_epochs, round_no)
 
-        shards = data.mapInPandas(run, SHARD_SCHEMA).collect()
+        total = tree_sum(data.mapInPandas(run, "sums binary"), parts)
         bc.unpersist()
-        n_tr = np.array([s["n_train"] for s in shards], dtype=float)
-        n_va = np.array([s["n_val"] for s in shards], dtype=float)
-        w = n_tr / n_tr.sum()
-        state = {
-            "shapes": shapes,
-            "params": sum(wi * np.asarray(s["params"]) for wi, s in zip(w, shards)),
-            "m": sum(wi * np.asarray(s["m"]) for wi, s in zip(w, shards)),
-            "v": sum(wi * np.asarray(s["v"]) for wi, s in zip(w, shards)),
-            "steps": max(s["steps"] for s in shards),
-        }
-        wv = n_va / n_va.sum() if n_va.sum() > 0 else np.zeros_like(n_va)
+        n, n_val = total[0], max(total[1], 1.0)
+        size = len(state["params"])
+        mean_params, mean_m, mean_v = (total[3:3 + 3 * size] / n).reshape(3, size)
+        state = {"shapes": shapes, "params": mean_params, "m": mean_m, "v": mean_v, "steps": round(total[2] / n)}
+        loss, mae, val_loss, val_mae = total[3 + 3 * size:].reshape(4, n_epochs) / [[n], [n], [n_val], [n_val]]
         sq = target_scale * target_scale
         for e in range(n_epochs):
             history.append({
-                "epoch": done + e + 1,
-                "loss": float(sum(wi * s["loss"][e] for wi, s in zip(w, shards))) * sq,
-                "mae": float(sum(wi * s["mae"][e] for wi, s in zip(w, shards))) * target_scale,
-                "val_loss": float(sum(wi * s["val_loss"][e] for wi, s in zip(wv, shards))) * sq,
-                "val_mae": float(sum(wi * s["val_mae"][e] for wi, s in zip(wv, shards))) * target_scale,
+                "epoch": done + e + 1, "loss": float(loss[e] * sq), "mae": float(mae[e] * target_scale),
+                "val_loss": float(val_loss[e] * sq), "val_mae": float(val_mae[e] * target_scale),
             })
         done += n_epochs
         round_no += 1
@@ -238,3 +233,42 @@ def predict(df: DataFrame, model: NetworkModel, out: str = "pred_pm25") -> DataF
             yield pdf
 
     return scored.mapInPandas(run, schema).drop("x")
+
+
+# Rows among which one task shuffles a feature's values.
+SHUFFLED_TOGETHER = 100_000
+
+
+def shuffled_errors(rows: DataFrame, model: NetworkModel, target: str, keys: list[str], shuffles: int = 10,
+                    seed: int = 42) -> tuple[float, list[float]]:
+    """The model's RMSE on ``rows``, and for each feature how much it grows when the feature is shuffled.
+
+    Rows are dealt into large random shares, and values are shuffled within a share
+    on the executors; only sums of squared errors reach the driver.
+    """
+    known = rows.where(F.col(target).isNotNull())
+    shares = max(1, -(-known.count() // SHUFFLED_TOGETHER))
+    scaled = scaled_features(known, model).select(F.concat_ws("|", *keys).alias("key"), "x", F.col(target).alias("y"))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(frames) or [pd.DataFrame()], ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values("key")
+        x, y = np.stack(pdf["x"].to_numpy()).astype(np.float64), pdf["y"].to_numpy(np.float64)
+
+        def squares(x: np.ndarray) -> float:
+            return float(((forward(model.params, x) * model.target_scale + model.target_mean - y) ** 2).sum())
+
+        sums = [float(len(y)), squares(x)]
+        for f in range(x.shape[1]):
+            for s in range(shuffles):
+                mixed = x.copy()
+                mixed[:, f] = np.random.default_rng([seed, f, s]).permutation(x[:, f])
+                sums.append(squares(mixed))
+        yield pd.DataFrame({"sums": [np.array(sums).tobytes()]})
+
+    total = tree_sum(scaled.repartition(shares, "key").mapInPandas(run, "sums binary"), shares)
+    errors = np.sqrt(total[1:] / total[0])
+    grown = errors[1:].reshape(len(model.features), shuffles) - errors[0]
+    return float(errors[0]), grown.mean(axis=1).tolist()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airshed.columns import SATELLITE_COLUMNS, SATELLITE_VARIABLES
 from airshed.functions.values import nan_to_null
 from airshed.operators.dims import broadcast_if_small
+from airshed.workspace import materialize
 
 
 def nearest_axis_value(points: DataFrame, keys: list[str], point_col: str,
@@ -54,8 +55,8 @@ def nearest_node(sites: DataFrame, grid: DataFrame) -> DataFrame:
     return s.select("site", "lat", "lon", "node_lat", "node_lon")
 
 
-def site_pixels(sites: DataFrame, grids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pixel containing each site on each distinct raster grid geometry.
+def site_pixels(sites: DataFrame, grids: DataFrame, key: str = "site") -> tuple[DataFrame, DataFrame]:
+    """The pixel containing each site, or other point with a ``key``, on each distinct raster grid geometry.
 
     Returns ``(files, pixels)``: ``files`` maps each raster file to a grid id,
     ``pixels`` holds ``(site, grid_id, row, col)`` for sites inside that grid
@@ -76,10 +77,10 @@ def site_pixels(sites: DataFrame, grids: DataFrame) -> tuple[DataFrame, DataFram
         col = F.floor((F.col("lon") - F.lit(x0)) / F.lit(dx)).cast("int")
         row = F.floor((F.col("lat") - F.lit(y0)) / F.lit(dy)).cast("int")
         parts.append(
-            sites.select("site", F.lit(i).alias("grid_id"), row.alias("row"), col.alias("col"))
+            sites.select(key, F.lit(i).alias("grid_id"), row.alias("row"), col.alias("col"))
             .where((F.col("col") >= 0) & (F.col("col") < width) & (F.col("row") >= 0) & (F.col("row") < height)))
     if not parts:
-        return files, spark.createDataFrame([], "site string, grid_id int, row int, col int")
+        return files, sites.select(key).limit(0).selectExpr("*", "0 AS grid_id", "0 AS row", "0 AS col")
     pixels = parts[0]
     for part in parts[1:]:
         pixels = pixels.unionByName(part)
@@ -173,3 +174,42 @@ def join_within(sites: DataFrame, points: DataFrame, km: float) -> DataFrame:
     pairs = placed.join(around, ["lat_cell", "lon_cell"]).drop("lat_cell", "lon_cell")
     apart = distance_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"))
     return pairs.withColumn("distance_km", apart).where(F.col("distance_km") <= km)
+
+
+# Radii (km) in which neighbours are looked for, one after the other.
+SEARCH_RADII = [50.0, 200.0, 800.0, 3200.0]
+
+
+def nearest_points(sites: DataFrame, points: DataFrame, k: int, group: str, tie: str) -> DataFrame:
+    """The ``k`` points of every ``group`` nearest to each site, or all if there are fewer, by ``rank``.
+
+    Sites are (site, lat, lon); points have latitude, longitude, their group and a
+    name ``tie`` that orders equal distances.  The search circle grows until it holds
+    k points of a group; the few sites without enough neighbours in the largest one
+    are compared with all points of the groups that they lack.  Groups are few, such as months.
+    """
+    wanted = Window.partitionBy("site", group)
+    found = []
+    groups = [r[0] for r in points.select(group).distinct().collect()]
+    kind = points.schema[group].dataType.simpleString()
+    left = materialize(sites.select("site", "lat", "lon", F.explode(
+        F.array(*map(F.lit, groups)).cast(f"array<{kind}>")).alias(group)))
+    for km in [*SEARCH_RADII, None]:
+        if km is None:
+            pairs = left.join(points, group).withColumn("distance_km", distance_km(
+                F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude")))
+        else:
+            pairs = join_within(left.select("site", "lat", "lon").distinct(), points, km).join(
+                left.select("site", group), ["site", group], "left_semi")
+        best = materialize(
+            pairs.withColumn("rank", F.row_number().over(wanted.orderBy("distance_km", tie))).where(F.col("rank") <= k))
+        full = best if km is None else best.join(
+            best.where(F.col("rank") == k).select("site", group), ["site", group], "left_semi")
+        found.append(full.select("site", *points.columns, "distance_km", "rank"))
+        left = materialize(left.join(full.select("site", group).distinct(), ["site", group], "left_anti"))
+        if left.isEmpty():
+            break
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.values import nan_to_null
 from airshed.operators import raster
+from airshed.operators.bootstrap import correlation_intervals
+from airshed.operators.dims import broadcast_if_small
 from airshed.operators.hexbins import hex_cells, hexbin_counts, hexbin_sums
 from airshed.operators.layers import magnitude_markers
 from airshed.operators.spatial import join_within, sample_strips, site_pixels
@@ -149,3 +151,18 @@ def regional_fire_exposure(spark: SparkSession, root: str, km: float = 100.0) ->
         "site", "date",
         F.when(F.col("known"), F.coalesce("fires", F.lit(0).cast("bigint"))).alias("fires"),
         F.when(F.col("known"), F.coalesce("total_frp", F.lit(0.0))).alias("total_frp"), "nearest_km")
+
+
+def fire_pollutant_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each satellite pollutant with the fires in the same pixel and month, with a 95% interval."""
+    ds = DataSet(spark, root)
+    fires = ds.fire_detections.select(F.month("acq_date").alias("month"), F.col("latitude").alias("lat"),
+                                      F.col("longitude").alias("lon"))
+    files, burning = site_pixels(fires, raster.grid_table(ds.sat_grids), key="month")
+    place = ["grid_id", "month", "row", "col"]
+    counts = burning.groupBy(*place).agg(F.count("*").alias("fires"))
+    cells = raster.raster_cells(ds.sat_rows).where("value >= 0")
+    grid_of = files.select("variable", "month", "grid_id").distinct()
+    pairs = (cells.join(broadcast_if_small(grid_of), ["variable", "month"]).join(counts, place, "left")
+             .select("variable", "row", "col", "value", F.coalesce("fires", F.lit(0)).alias("fires")))
+    return correlation_intervals(pairs, "variable", ["row", "col"], "value", "fires")

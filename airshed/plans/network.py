@@ -18,7 +18,7 @@ from airshed.functions.aqi import aqi_category, pm25_to_aqi
 from airshed.operators.cleaning import label_codes
 from airshed.operators.layers import aqi_markers
 from airshed.operators.ml import mean_baseline_mae, regression_metrics, split_flags
-from airshed.operators.network import NetworkConfig, NetworkModel, fit_network, predict, scaled_features
+from airshed.operators.network import NetworkConfig, NetworkModel, fit_network, predict, scaled_features, shuffled_errors
 from airshed.operators.spatial import attach_coordinates
 from airshed.operators.stats import histogram, value_counts
 from airshed.plans.satellite import aligned_features, monthly_training
@@ -28,32 +28,41 @@ from airshed.workspace import job_dir, join_path, materialize, write_report
 TARGET = "pm25"
 SEED = 42
 
+# A random feature, to tell importance from chance.
+CONTROL = "control"
+
 # The tables that the monthly training table is made from.
 INPUTS = ["readings", "sites", "sat_rows", "sat_grids"]
 
 
-def train_network(ds: DataSet, cfg: NetworkConfig | None = None) -> tuple[DataFrame, NetworkModel]:
-    """Fit the network on the monthly table; returns the split table and the model."""
+def train_network(ds: DataSet, cfg: NetworkConfig | None = None,
+                  control: bool = False) -> tuple[DataFrame, NetworkModel]:
+    """Fit the network on the monthly table; returns the split table and the model.
+
+    With ``control``, a random number per row is one more feature.
+    """
     cfg = cfg or NetworkConfig()
     spark = ds.spark
-    monthly = materialize(split_flags(monthly_training(ds), ["site", "month"], SEED, 0.2))
+    features = MONTHLY_FEATURES + [CONTROL] * control
+    random = F.shiftrightunsigned(F.xxhash64(F.lit(f"{CONTROL} {SEED}"), "site", "month"), 11) / F.lit(2.0 ** 53)
+    monthly = split_flags(monthly_training(ds), ["site", "month"], SEED, 0.2)
+    monthly = materialize(monthly.withColumn(CONTROL, random) if control else monthly)
     train = monthly.where(~F.col("is_test") & F.col(TARGET).isNotNull())
     stats = train.agg(
-        *[F.avg(f).alias(f"m_{f}") for f in MONTHLY_FEATURES],
-        *[F.stddev_pop(f).alias(f"s_{f}") for f in MONTHLY_FEATURES],
+        *[F.avg(f).alias(f"m_{f}") for f in features],
+        *[F.stddev_pop(f).alias(f"s_{f}") for f in features],
         F.avg(TARGET).alias("tm"), F.stddev_pop(TARGET).alias("ts"), F.count(F.lit(1)).alias("n"),
     ).first()
-    means = [stats[f"m_{f}"] if stats[f"m_{f}"] is not None else 0.0 for f in MONTHLY_FEATURES]
-    scales = [stats[f"s_{f}"] if stats[f"s_{f}"] else 1.0 for f in MONTHLY_FEATURES]
-    model = NetworkModel(params=[], features=list(MONTHLY_FEATURES), means=means, scales=scales,
+    means = [stats[f"m_{f}"] if stats[f"m_{f}"] is not None else 0.0 for f in features]
+    scales = [stats[f"s_{f}"] if stats[f"s_{f}"] else 1.0 for f in features]
+    model = NetworkModel(params=[], features=features, means=means, scales=scales,
                          target_mean=stats["tm"], target_scale=stats["ts"] or 1.0)
-    shards = max(1, min(cfg.max_shards, stats["n"] // cfg.rows_per_shard))
     rows = split_flags(train, ["site", "month"], SEED + 1, 0.2, "is_val")
     data = scaled_features(rows, model).select(
         F.concat_ws("|", "site", F.col("month").cast("string")).alias("key"), "x",
         ((F.col(TARGET) - F.lit(model.target_mean)) / F.lit(model.target_scale)).alias("y"), "is_val")
-    data = materialize(data.repartition(shards, "key"))
-    model.params, model.history = fit_network(spark, data, len(MONTHLY_FEATURES), cfg, model.target_scale)
+    data = materialize(data.repartition(cfg.shards(stats["n"]), "key"))
+    model.params, model.history = fit_network(spark, data, len(features), cfg, model.target_scale)
     return monthly, model
 
 
@@ -162,3 +171,15 @@ def model_reload_scoring(spark: SparkSession, root: str, cfg: NetworkConfig | No
     scored = score_monthly(monthly, model, ds.sites)
     return scored.join(codes, "site", "left").select(
         "site", "city_id", "month", TARGET, "pred_pm25", "error", "aqi", "aqi_category", "is_test")
+
+
+def network_feature_importance(spark: SparkSession, root: str, cfg: NetworkConfig | None = None) -> DataFrame:
+    """Features by how much the held-out error grows when their values are shuffled, beside a random control."""
+    monthly, model = train_network(DataSet(spark, root), cfg, control=True)
+    test = monthly.where(F.col("is_test"))
+    if test.where(F.col(TARGET).isNotNull()).isEmpty():
+        raise ValueError("no held-out rows to measure importance on")
+    rmse, grown = shuffled_errors(test, model, TARGET, ["site", "month"])
+    ranked = sorted(zip(model.features, grown), key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(f, i, rmse, g) for i, (f, g) in enumerate(ranked, 1)],
+                                 "feature string, importance_rank int, rmse double, rmse_increase double")

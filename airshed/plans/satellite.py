@@ -9,11 +9,11 @@ from airshed.columns import MEASURES, MONTHLY_FEATURES, SATELLITE_COLUMNS
 from airshed.operators.cleaning import impute_global_median
 from airshed.operators.ml import split_flags
 from airshed.operators.spatial import attach_coordinates as attach_coords
-from airshed.operators.spatial import combine_pollutants
-from airshed.operators.stats import correlation_matrix
+from airshed.operators.spatial import combine_pollutants, nearest_points
+from airshed.operators.stats import correlation_matrix, pearson_expr
 from airshed.operators.timeseries import monthly_means
 from airshed.plans.fires import site_samples
-from airshed.plans.stations import daily_panel, site_imputed_panel
+from airshed.plans.stations import daily_panel, monthly_reading_means, site_imputed_panel
 from airshed.sources.geo import parse_points
 from airshed.sources.tables import DataSet
 from airshed.workspace import job_dir, join_path, materialize, write_report
@@ -120,3 +120,25 @@ def parse_geo_points(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or job_dir(spark, "parse_geo_points", root)
     write_report(spark, join_path(out, "unparsed"), [{"unparsed_rows": int(bad)}], "unparsed_rows bigint")
     return parsed
+
+
+def nearest_no2_points(spark: SparkSession, root: str, out: str | None = None, k: int = 5) -> DataFrame:
+    """Each station's monthly NO2 beside the ``k`` nearest satellite sample points of the month.
+
+    How well the two agree is written per month, as their correlation over the sites.
+    """
+    ds = DataSet(spark, root)
+    out = out or job_dir(spark, "nearest_no2_points", root)
+    points = materialize(parse_points(ds.no2_points).where(
+        "lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND NOT isnan(no2_column) AND no2_column IS NOT NULL").select(
+        "system_index", "month", "no2_column", F.col("lat").alias("latitude"), F.col("lon").alias("longitude")))
+    near = nearest_points(ds.sites, points, k, "month", "system_index")
+    ground = monthly_reading_means(spark, root).select("site", "month", F.col("no2").alias("station_no2"))
+    listed = near.join(ground, ["site", "month"], "left").select(
+        "site", "month", "rank", "system_index", "distance_km", "no2_column", "station_no2")
+    listed.write.mode("overwrite").parquet(join_path(out, "nearest"))
+    listed = spark.read.parquet(join_path(out, "nearest"))
+    (listed.groupBy("month", "site").agg(F.avg("no2_column").alias("column"), F.first("station_no2").alias("ground"))
+     .groupBy("month").agg(F.count("ground").alias("sites"), pearson_expr("column", "ground").alias("r"))
+     .write.mode("overwrite").parquet(join_path(out, "agreement")))
+    return listed

@@ -28,8 +28,10 @@ UPSERT_COLUMNS = ["monitor_id", "ts", "site"] + MEASURES + ["received_at"]
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or none with files
+            return None
+        raise
 
 
 LOG_SCHEMA = "batch_id string, version long, mark string"

@@ -73,8 +73,9 @@ def read_station_csv(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX
         keep = [c for c in cols if c in headers]
         typed = [F.col(_quote(c)).try_cast("double").alias(headers[c]) for c in keep if headers[c] != "ts"]
         ts_raw = [c for c in keep if headers[c] == "ts"]
-        ts = (F.to_timestamp_ntz(F.col(_quote(ts_raw[0])), F.lit(ts_format)) if ts_format
-              else F.to_timestamp_ntz(F.col(_quote(ts_raw[0])))) if ts_raw else F.lit(None).cast("timestamp_ntz")
+        # An unreadable time becomes NULL and keeps its row.
+        ts = (F.try_to_timestamp(F.col(_quote(ts_raw[0])), F.lit(ts_format)).cast("timestamp_ntz") if ts_format
+              else F.col(_quote(ts_raw[0])).try_cast("timestamp_ntz")) if ts_raw else F.lit(None).cast("timestamp_ntz")
         name = F.regexp_replace(F.col("__file"), r"\+", "%2B")
         site = F.regexp_extract(F.url_decode(name), "^" + prefix + "(.*)" + suffix.replace(".", r"\.") + "$", 1)
         frames.append(raw.select(site.alias("site"), ts.alias("ts"), *typed))

@@ -74,3 +74,29 @@ def aqi_color(aqi: Column | str) -> Column:
 def pm25_color(pm25: Column | str) -> Column:
     """Map colour of a concentration's category."""
     return _banded(pm25, PM25_UPPER_BOUNDS, PM25_COLORS)
+
+
+# Concentrations at which each pollutant's index reaches 0, 50, 100, 200, 300 and 400:
+# µg/m³, for CO mg/m³; CO and ozone as 8-hour means, the others as daily means.
+INDEX_STEPS = [0.0, 50.0, 100.0, 200.0, 300.0, 400.0]
+POLLUTANT_STEPS = {
+    "pm25": [0, 30, 60, 90, 120, 250],
+    "pm10": [0, 50, 100, 250, 350, 430],
+    "no2": [0, 40, 80, 180, 280, 400],
+    "so2": [0, 40, 80, 380, 800, 1600],
+    "nh3": [0, 200, 400, 800, 1200, 1800],
+    "co": [0, 1, 2, 10, 17, 34],
+    "ozone": [0, 50, 100, 168, 208, 748],
+}
+HIGHEST_INDEX = 500.0
+
+
+def pollutant_index(pollutant: str, concentration: Column | str) -> Column:
+    """A pollutant's own index: linear between its steps, beyond them with the outer slopes, 500 at most."""
+    c, steps = _col(concentration), POLLUTANT_STEPS[pollutant]
+    pieces = [F.lit(lo_i) + (c - F.lit(float(lo))) * F.lit(hi_i - lo_i) / F.lit(float(hi - lo))
+              for lo, hi, lo_i, hi_i in zip(steps, steps[1:], INDEX_STEPS, INDEX_STEPS[1:])]
+    index = pieces[-1]
+    for upper, piece in reversed(list(zip(steps[1:-1], pieces))):
+        index = F.when(c <= float(upper), piece).otherwise(index)
+    return F.when(c.isNotNull(), F.least(index, F.lit(HIGHEST_INDEX)))

@@ -67,6 +67,18 @@ def hold_out_groups(rows: DataFrame, keys: list[str], seed: int = 42, test_fract
     return rows.withColumn("is_test", place <= F.lit(edge) if n > 1 else F.lit(False))
 
 
+def deal_groups(rows: DataFrame, key: str, groups: int, out: str, seed: int = 42) -> DataFrame:
+    """Add ``out``: the number, from 0, of one of ``groups`` groups that all rows with the same ``key`` share.
+
+    Keys are ordered by a seeded hash and cut into equal runs, so that no group stays
+    empty while there are as many keys.  Row order and partitioning don't matter.
+    """
+    place = F.xxhash64(F.lit(seed), key).cast("double")
+    steps = F.array(*[F.lit(i / groups) for i in range(1, groups)])
+    edges = rows.select(key).distinct().agg(F.percentile(place, steps)).first()[0] or []
+    return rows.withColumn(out, sum((F.when(place > F.lit(e), 1).otherwise(0) for e in edges), F.lit(0)).cast("int"))
+
+
 def forest_importances(model: PipelineModel) -> list[float]:
     return model.stages[-1].featureImportances.toArray().tolist()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,36 @@ def nearest_axis_value(points: DataFrame, keys: list[str], point_col: str,
     return points.join(best, keys, "left")
 
 
+def axis_snapper(grid: DataFrame, axis: str) -> Callable[[DataFrame, str, str], DataFrame]:
+    """A function ``snap(points, col, out)`` that adds the value of ``axis`` nearest to ``col``.
+
+    It chooses as :func:`nearest_axis_value` does, for points that have to be snapped
+    again and again: the few values near each bucket are listed once, so every use is
+    one lookup without a shuffle.  NULL stays NULL.
+    """
+    values = materialize(grid.select(F.col(axis).cast("double").alias("value")).where("value IS NOT NULL").distinct())
+    low, high, gap = (values.withColumn("gap", F.col("value") - F.lag("value").over(Window.orderBy("value")))
+                      .agg(F.min("value"), F.max("value"), F.max("gap")).first())
+    gap = gap or 1.0
+
+    def bucket(c: Column) -> Column:
+        return F.floor((c - F.lit(low).cast("double")) / F.lit(gap))
+
+    own = bucket(F.col("value"))
+    near = broadcast_if_small(materialize(
+        values.withColumn("__bucket", F.explode(F.array(own - 1, own, own + 1)))
+        .groupBy("__bucket").agg(F.collect_list("value").alias("__near"))))
+
+    def snap(points: DataFrame, col: str, out: str) -> DataFrame:
+        at = F.when(F.col(col).isNotNull(), F.least(F.greatest(F.col(col), F.lit(low)), F.lit(high)))
+        # The smallest pair is the nearest value and, of two as near, the larger one.
+        best = F.array_min(F.transform("__near", lambda v: F.struct(F.abs(v - at).alias("apart"), (-v).alias("negated"))))
+        return (points.withColumn("__bucket", bucket(at)).join(near, "__bucket", "left")
+                .withColumn(out, -best["negated"]).drop("__bucket", "__near"))
+
+    return snap
+
+
 def nearest_node(sites: DataFrame, grid: DataFrame) -> DataFrame:
     """Each site's nearest lattice node, axis by axis: ``(site, lat, lon, node_lat, node_lon)``."""
     s = sites.select("site", "lat", "lon")
@@ -151,8 +182,8 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 
-def join_within(sites: DataFrame, points: DataFrame, km: float) -> DataFrame:
-    """Every (site, point) pair at most ``km`` apart, with its ``distance_km``.
+def join_within(sites: DataFrame, points: DataFrame, km: float, on: tuple[str, ...] = ()) -> DataFrame:
+    """Every (site, point) pair at most ``km`` apart and equal in the columns ``on``, with its ``distance_km``.
 
     Sites (site, lat, lon) are listed under each one-degree cell that their
     circle may touch, points (latitude, longitude, ...) under their own, so that
@@ -171,7 +202,7 @@ def join_within(sites: DataFrame, points: DataFrame, km: float) -> DataFrame:
                   F.transform(cells("lon", span), lambda c: F.pmod(c, F.lit(360)))))))
     placed = (points.withColumn("lat_cell", F.floor("latitude"))
               .withColumn("lon_cell", F.pmod(F.floor("longitude"), F.lit(360))))
-    pairs = placed.join(around, ["lat_cell", "lon_cell"]).drop("lat_cell", "lon_cell")
+    pairs = placed.join(around, ["lat_cell", "lon_cell", *on]).drop("lat_cell", "lon_cell")
     apart = distance_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"))
     return pairs.withColumn("distance_km", apart).where(F.col("distance_km") <= km)
 

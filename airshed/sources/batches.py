@@ -12,6 +12,8 @@ table.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -25,21 +27,21 @@ from airshed.workspace import join_path
 UPSERT_COLUMNS = ["monitor_id", "ts", "site"] + MEASURES + ["received_at"]
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or none with files
             return None
         raise
 
 
-LOG_SCHEMA = "batch_id string, version long, mark string"
+LOG_SCHEMA = "batch_id string, version long, mark string, folders array<string>"
 
 
 def _log(spark: SparkSession, root: str) -> list:
-    log = read_or_none(spark, join_path(root, "batches"))
-    return [] if log is None else sorted(log.select("batch_id", "version", "mark").collect(), key=lambda r: r["version"])
+    log = read_or_none(spark, join_path(root, "batches"), LOG_SCHEMA)
+    return [] if log is None else sorted(log.collect(), key=lambda r: r["version"])
 
 
 def committed_batches(spark: SparkSession, root: str) -> dict[str, str | None]:
@@ -47,32 +49,56 @@ def committed_batches(spark: SparkSession, root: str) -> dict[str, str | None]:
     return {r["batch_id"]: r["mark"] for r in _log(spark, root)}
 
 
+def version_path(root: str, version: int) -> str:
+    return join_path(root, "table", f"version={version}")
+
+
+def _partition_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The partition folders below ``path``, from the list of its files."""
+    written = read_or_none(spark, path)
+    files = [] if written is None else written.inputFiles()
+    return sorted({unquote("/".join(f.split("/")[-1 - depth:-1])) for f in files})
+
+
 def publish(spark: SparkSession, root: str, batch_id: str, rows: DataFrame, by: list[str],
             mark: str | None = None) -> None:
     """Make ``rows`` the whole content of the partitions of ``by`` that they touch."""
     version = max((r["version"] for r in _log(spark, root)), default=0) + 1
-    write_partitioned(rows, join_path(root, "table", f"version={version}"), by)
-    (spark.createDataFrame([(batch_id, version, mark)], LOG_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(join_path(root, "batches")))
+    path = version_path(root, version)
+    # Partitions get few files each, and large ones are still written by several tasks.
+    write_partitioned(rows.hint("rebalance", *by), path, by)
+    entry = (batch_id, version, mark, _partition_folders(spark, path, len(by)))
+    spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(join_path(root, "batches"))
+
 
+def read_published(spark: SparkSession, root: str, by: list[str], only: set[str | None] | None = None) -> DataFrame | None:
+    """The newest published version of every partition; None if there is none.
 
-def read_published(spark: SparkSession, root: str, by: list[str]) -> DataFrame | None:
-    """The newest published version of every partition; None before the first one."""
-    versions = [r["version"] for r in _log(spark, root)]
-    table = read_or_none(spark, join_path(root, "table")) if versions else None
-    if table is None:
+    The log tells which folders these are, so older versions are neither listed nor
+    read.  With ``only``, partitions with other values of the first column are left out too.
+    """
+    newest = {}
+    for entry in _log(spark, root):
+        path = version_path(root, entry["version"])
+        folders = entry["folders"]
+        if folders is None:  # logged before folders were noted
+            folders = _partition_folders(spark, path, len(by))
+        newest |= {folder: path for folder in folders}
+
+    def value(folder: str) -> str | None:
+        text = folder.split("/")[0].split("=", 1)[1]
+        return None if text == "__HIVE_DEFAULT_PARTITION__" else unquote(text)
+
+    wanted = [join_path(path, folder) for folder, path in newest.items() if only is None or value(folder) in only]
+    if not wanted:
         return None
-    table = table.where(F.col("version").isin(versions))
-    newest = table.groupBy(*by).agg(F.max("version").alias("version"))
-    return table.join(newest, [*by, "version"]).drop("version")
+    return spark.read.option("basePath", join_path(root, "table")).parquet(*wanted).drop("version")
 
 
 def _old_rows(spark: SparkSession, root: str, rows: DataFrame, by: str) -> DataFrame | None:
     """The published rows of the partitions that ``rows`` touch (few: the calendar bounds them)."""
-    current = read_published(spark, root, [by])
-    if current is None:
-        return None
-    return current.where(F.col(by).isin([r[by] for r in rows.select(by).distinct().collect()]))
+    touched = {r[0] for r in rows.select(F.col(by).cast("string")).distinct().collect()}
+    return read_published(spark, root, [by], touched)
 
 
 # ---------------------------------------------------------------- readings

@@ -179,3 +179,18 @@ def test_daily_means_of_files_out_of_order(spark, odd, scratch):
     assert_matches(means, STREAM_DAILY_SITE_MEANS_SQL, odd, ["site", "date"])
     final = jobs.read_final_days(spark, out).select(means.columns)
     assert final.count() > 0 and final.exceptAll(means).isEmpty()
+
+
+def test_merges_read_only_the_newest_folders(spark, scratch):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "kind string, v int")
+
+    batches.publish(spark, scratch, "a", rows(("x=1", 1), ("y", 2), (None, 3)), ["kind"])
+    batches.publish(spark, scratch, "b", rows(("x=1", 4)), ["kind"])
+    batches.publish(spark, scratch, "c", rows(("y", 0)).where("false"), ["kind"])
+    table = batches.read_published(spark, scratch, ["kind"])
+    assert sorted(map(str, table.select("kind", "v").collect())) == sorted(map(str, rows(("x=1", 4), ("y", 2), (None, 3)).collect()))
+    assert len({f.split("version=")[1] for f in table.inputFiles()}) == 3
+    part = batches.read_published(spark, scratch, ["kind"], {"x=1"})
+    assert [r.v for r in part.collect()] == [4] and all("version=2" in f for f in part.inputFiles())
+    assert batches.read_published(spark, scratch, ["kind"], {"z"}) is None

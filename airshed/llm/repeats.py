@@ -46,6 +46,8 @@ CHUNK_CHARS = 2_000_000
 SHARD_BYTES = 2_000_000
 # Segments around one anchor that meet at once.
 BLOCK_SEGMENTS = 50_000
+# Strings that a segment holds at most; padding falls into many equal segments of this size.
+SEGMENT_STRINGS = 20_000
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,19 +63,30 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(raw: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:
-    """The anchors' hashes, and the first and end start position of the strings around each."""
+    """The anchors' hashes, the first and end start position of the strings around each, and its occurrences.
+
+    Neighbouring strings whose anchors are equal share a segment, also where the anchor
+    occurs again and again, as in padding.
+    """
     keys, begins, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    times = [np.zeros(0, np.int64)]
     for base in range(0, len(raw) - length + 1, PART):
         part = raw[base:base + PART + length - 1]
         at = np.arange(len(part) - anchor + 1)
         hashes = span_hashes(part, at, at + anchor)
         low = np.uint64((1 << POSITION_BITS) - 1)
         chosen = _window_minimum((hashes & ~low) | at.astype(np.uint64), length - anchor + 1) & low
-        begin = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
-        keys.append(hashes[chosen[begin].astype(np.int64)])
+        moved = np.concatenate([[True], chosen[1:] != chosen[:-1]])
+        found = hashes[chosen.astype(np.int64)]
+        other = np.concatenate([[True], found[1:] != found[:-1]])
+        run = np.maximum.accumulate(np.where(other, np.arange(len(found)), 0))
+        begin = np.flatnonzero((np.arange(len(found)) - run) % SEGMENT_STRINGS == 0)
+        keys.append(found[begin])
         begins.append(begin + base)
-        ends.append(np.append(begin[1:], len(chosen)) + base)
-    return np.concatenate(keys), np.concatenate(begins), np.concatenate(ends)
+        ends.append(np.append(begin[1:], len(found)) + base)
+        # A segment that goes on with the last one's anchor holds it too.
+        times.append(np.maximum(np.add.reduceat(moved.astype(np.int64), begin), 1))
+    return np.concatenate(keys), np.concatenate(begins), np.concatenate(ends), np.concatenate(times)
 
 
 def _texts_once(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple]:
@@ -93,11 +106,12 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     count into the shuffle, the others travel under keys of their own.
     """
     for rows, texts in _texts_once(batches, ["text_key"]):
-        found = [segments(t, length)[0] for t in texts]
+        cut = [segments(t, length) for t in texts]
+        found = [c[0] for c in cut]
         anchors = np.concatenate(found)
         owner = np.repeat(np.array([r["text_key"] for r in rows], np.int64), [len(f) for f in found])
-        _, first, inverse, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-        times = counts[inverse]
+        _, first, inverse = np.unique(anchors, return_index=True, return_inverse=True)
+        times = np.bincount(inverse, np.concatenate([c[3] for c in cut])).astype(np.int64)[inverse]
         key = anchors.copy()
         others = np.ones(len(anchors), bool)
         others[first] = False
@@ -116,7 +130,7 @@ def _segment_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         units, keys, starts, found = [], [], [], []
         for r, raw in zip(rows, texts):
             blocks = {a["anchor"]: a["blocks"] for a in r["anchors"]}
-            anchors, begin, end = segments(raw, length)
+            anchors, begin, end, _ = segments(raw, length)
             data = raw.tobytes()
             for a, i, j in zip(anchors.view(np.int64).tolist(), begin.tolist(), end.tolist()):
                 count = blocks.get(a, 0)

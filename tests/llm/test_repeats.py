@@ -87,7 +87,7 @@ def test_long_texts_are_read_in_parts(monkeypatch):
     anchor_of = {}
     for text in passages(3):
         raw = (text or "").encode()
-        keys, begins, ends = repeats.segments(np.frombuffer(raw, np.uint8))
+        keys, begins, ends, _ = repeats.segments(np.frombuffer(raw, np.uint8))
         starts = [i for a, b in zip(begins, ends) for i in range(a, b)]
         assert starts == list(range(max(0, len(raw) - repeats.LENGTH + 1)))
         for key, a, b in zip(keys, begins, ends):
@@ -95,6 +95,17 @@ def test_long_texts_are_read_in_parts(monkeypatch):
                 assert anchor_of.setdefault(raw[i:i + repeats.LENGTH], key) == key
 
 
+def test_padding(spark, scratch, monkeypatch):
+    """Runs of one or a few characters give few segments, and lose the same bytes as by counting."""
+    for unit in (b" ", b"-=", b"abc "):
+        raw = unit * (1_000_000 // len(unit))
+        _, begins, ends, times = repeats.segments(np.frombuffer(raw, np.uint8))
+        different = {raw[a:b + repeats.LENGTH - 1] for a, b in zip(begins, ends)}
+        assert len(begins) <= 60 and len(different) <= 10 and times.max() > 1
+    monkeypatch.setattr(repeats, "SEGMENT_STRINGS", 700)
+    check(spark, [" " * 9000, "start" + "-=" * 2000 + "end", "abc " * 52, " " * 200, " " * 201, "q" + " " * 230 + "r"], scratch)
+
+
 def test_corpus(spark, sf001):
     rows = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text").collect()
     got = {r.doc_id: tuple(r)[1:] for r in repeats.repeat_report(spark, sf001).collect()}

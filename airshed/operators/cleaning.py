@@ -4,46 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from airshed.columns import SPARSE_MEASURES
-from airshed.functions.values import nan_to_null
 from airshed.operators.quantiles import exact_medians
 
 
-def drop_sparse(df: DataFrame, cols: list[str] = SPARSE_MEASURES) -> DataFrame:
-    """Drop the named sparse columns; names that are absent are ignored."""
-    return df.drop(*cols)
-
-
-def select_measures(df: DataFrame, wanted: list[str] | None = None,
-                    exclude: tuple[str, ...] = (), keys: tuple[str, ...] = ()) -> DataFrame:
-    """Keep ``keys`` plus the wanted columns that exist, or every numeric non-key column."""
-    present = set(df.columns)
-    if wanted is None:
-        cols = [f.name for f in df.schema.fields
-                if isinstance(f.dataType, NumericType) and f.name not in keys and f.name not in exclude]
-    else:
-        cols = [c for c in wanted if c in present and c not in exclude]
-    return df.select(*keys, *cols)
-
-
 def complete_cases(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> DataFrame:
     """Rows on which every one of ``cols`` is present, projected to ``keep + cols``."""
     keep = list(keep or [])
     return df.select(*keep, *cols).na.drop("any", subset=cols)
 
 
-def filter_months(df: DataFrame, months: list[int], col: str = "month") -> DataFrame:
-    """Rows whose month is one of ``months`` (a single month or a season)."""
-    return df.where(F.col(col).isin(list(months)))
-
-
-def nan_to_null_all(df: DataFrame, cols: list[str]) -> DataFrame:
-    """NaN becomes NULL in the given columns."""
-    return df.withColumns({c: nan_to_null(c) for c in cols})
-
-
 def mask_invalid(df: DataFrame, col: str = "value", minimum: float = 0.0) -> DataFrame:
     """Values that are NaN or below ``minimum`` become NULL; the row always stays."""
     v = F.col(col)

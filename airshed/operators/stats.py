@@ -144,8 +144,3 @@ def top_k(df: DataFrame, key: str, value: str, k: int = 10, rank_col: str = "ran
     top = df.orderBy(F.desc_nulls_last(value), F.col(key)).limit(k)
     w = Window.orderBy(F.desc_nulls_last(value), F.col(key))
     return top.select(F.row_number().over(w).cast("int").alias(rank_col), key, value)
-
-
-def distinct_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct combinations of ``cols``."""
-    return df.select(*cols).distinct()

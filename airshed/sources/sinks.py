@@ -5,14 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a stage, replacing earlier output; CSV gets a header line and no index column."""
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.format(fmt).save(path)
-
-
 def export_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
     """Headed CSV sorted by ``order`` across its part files, replacing any earlier export.
 

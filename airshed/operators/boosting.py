@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.ml import learner_partitions
 from airshed.operators.sums import tree_sum
 from airshed.workspace import join_path, materialize
 
-ROWS_PER_PARTITION = 200_000
 # Trees after which the residuals are written anew, so that tasks don't apply all trees again.
 TREES_PER_WRITE = 10
 
@@ -116,9 +116,26 @@ class BoostedTrees:
                    np.array([r["gain"] for r in rows]))
 
 
-def _row_arrays(batch: pa.RecordBatch, features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    bins = np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(-1, features)
-    return bins, batch.column("residual").to_numpy(), batch.column("share").to_numpy()
+BLOCKS = "bins binary, residual binary, share binary"
+
+
+def _block(bins: bytes, residual: np.ndarray, share: np.ndarray) -> pa.RecordBatch:
+    """Many rows as one, so that each of the many passes reads a few long values."""
+    return pa.RecordBatch.from_pydict({"bins": [bins], "residual": [residual.tobytes()], "share": [share.tobytes()]})
+
+
+def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _block(b"".join(batch.column("bins").to_pylist()), batch.column("residual").to_numpy(),
+                     batch.column("share").to_numpy())
+
+
+def _row_arrays(batches: Iterator[pa.RecordBatch], features: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bins, residuals and shares of the rows of each block."""
+    for batch in batches:
+        for bins, residual, share in zip(*batch.columns):
+            yield (np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, features),
+                   np.frombuffer(residual.as_buffer(), np.float64), np.frombuffer(share.as_buffer(), np.int32))
 
 
 def _sum_task(batches: Iterator[pa.RecordBatch], features: int, bins: int, trees: list[Tree], tree: Tree, level: int,
@@ -127,8 +144,7 @@ def _sum_task(batches: Iterator[pa.RecordBatch], features: int, bins: int, trees
     cells = (1 << level) * bins
     sums = np.zeros((features, 2, cells))
     helped = 0.0
-    for batch in batches:
-        row, residual, share = _row_arrays(batch, features)
+    for row, residual, share in _row_arrays(batches, features):
         for t in trees:
             before, residual = residual, residual - t.values(row)
         if trees:
@@ -177,10 +193,11 @@ def fit_boosted(train: DataFrame, features: list[str], target: str, keys: list[s
         F.percentile_approx(F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")), steps) for f in features)).first()
     count, start = stats[0], stats[1] or 0.0
     model = BoostedTrees(features, [np.unique(np.array(e or [], float)) for e in stats[2:]], start, [], np.zeros(len(features)))
-    parts = max(1, -(-count // ROWS_PER_PARTITION))
+    parts = learner_partitions(count)
     rows = materialize(known.repartition(parts, *keys).select(
         model.bin_column().alias("bins"), (F.col(target) - F.lit(start)).alias("residual"),
-        F.pmod(F.xxhash64(F.lit(cfg.seed), *keys), F.lit(cfg.shares)).cast("int").alias("share")))
+        F.pmod(F.xxhash64(F.lit(cfg.seed), *keys), F.lit(cfg.shares)).cast("int").alias("share"))
+        .mapInArrow(_to_blocks, BLOCKS))
     rng = np.random.default_rng(cfg.seed)
     pending: list[Tree] = []  # trees not yet taken off the written residuals
     helped: list[float] = []
@@ -216,8 +233,5 @@ def fit_boosted(train: DataFrame, features: list[str], target: str, keys: list[s
 
 def _without(batches: Iterator[pa.RecordBatch], features: int, trees: tuple[Tree, ...]) -> Iterator[pa.RecordBatch]:
     """The rows with the trees' values taken off their residuals."""
-    for batch in batches:
-        row, residual, _ = _row_arrays(batch, features)
-        left = residual - sum(t.values(row) for t in trees)
-        yield pa.RecordBatch.from_arrays([batch.column("bins"), pa.array(left), batch.column("share")],
-                                         ["bins", "residual", "share"])
+    for row, residual, share in _row_arrays(batches, features):
+        yield _block(row.tobytes(), residual - sum(t.values(row) for t in trees), share)

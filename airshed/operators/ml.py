@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -10,6 +12,25 @@ from pyspark.sql import functions as F
 
 VECTOR_COL = "features_vec"
 
+# Rows that one task learns from alone.
+ROWS_OF_ONE_TASK = 10_000
+
+
+def learner_partitions(rows: int) -> int:
+    """Partitions for tree learners over ``rows`` rows.
+
+    Every partition sends the sums of all tree nodes, and its rows are gone through by
+    one task.  With the square root of the rows as their number, both what is sent and
+    the time of one task grow slower than the rows.
+    """
+    return max(1, math.ceil(math.sqrt(rows / ROWS_OF_ONE_TASK)))
+
+
+def deal_rows(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once, in as many partitions as suit tree learners."""
+    rows = materialize(rows)
+    return materialize(rows.repartition(learner_partitions(rows.count())))
+
 
 def split_flags(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: float = 0.2,
                 out: str = "is_test") -> DataFrame:

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.operators import boosting
 from airshed.operators.boosting import BoostedTrees, BoostingConfig, best_splits, fit_boosted
-from airshed.operators.ml import regression_metrics, split_flags
+from airshed.operators.ml import learner_partitions, regression_metrics, split_flags
 from airshed.operators.sums import tree_sum
 from airshed.plans import models
 
@@ -56,6 +57,16 @@ def test_learns_and_reloads(spark, scratch):
     assert scored.exceptAll(BoostedTrees.load(spark, scratch).predict(df, "pred")).isEmpty()
 
 
+def test_rows_are_shared_out_as_they_grow(spark, monkeypatch):
+    assert [learner_partitions(n) for n in (0, 10_000, 160_000, 10 ** 6, 10 ** 9)] == [1, 1, 4, 10, 317]
+    seen = []
+    add_up = boosting.tree_sum
+    monkeypatch.setattr(boosting, "tree_sum", lambda sums, parts: seen.append(sums.count()) or add_up(sums, parts))
+    df = spark.range(40_000).select("id", (F.col("id") % 100).cast("double").alias("a"), (F.col("id") % 7).cast("double").alias("y"))
+    fit_boosted(df, ["a"], "y", ["id"], BoostingConfig(trees=1, depth=1))
+    assert seen == [2]
+
+
 def test_nothing_to_learn(spark):
     none = spark.createDataFrame([], "key int, a double, y double")
     model = fit_boosted(none, ["a"], "y", ["key"])

@@ -10,6 +10,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.workspace import materialize
+
 VECTOR_COL = "features_vec"
 
 # Rows that one task learns from alone.
@@ -67,11 +69,16 @@ def mean_baseline_mae(train: DataFrame, test: DataFrame, target: str) -> float |
 def fit_forest(train: DataFrame, features: list[str], target: str, trees: int = 300,
                max_depth: int = 8, seed: int = 42, max_bins: int = 64, features_per_split: str = "all",
                min_leaf_rows: int = 1) -> PipelineModel:
-    """Random forest regression; by default every split considers all features (bagged trees)."""
+    """Random forest regression; by default every split considers all features (bagged trees).
+
+    Each pass over the rows sums up as many tree nodes as a processor's cache holds.  Where
+    features are drawn for each split, the draws depend on the passes, so these stay long.
+    """
+    sums_mb = 24 if features_per_split == "all" else 256
     rf = RandomForestRegressor(
         featuresCol=VECTOR_COL, labelCol=target, predictionCol="pred_pm25", numTrees=trees,
         featureSubsetStrategy=features_per_split, maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_leaf_rows,
-        subsamplingRate=1.0, bootstrap=True, seed=seed)
+        subsamplingRate=1.0, bootstrap=True, seed=seed, maxMemoryInMB=sums_mb)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=VECTOR_COL, handleInvalid="error"), rf])
     return pipe.fit(train)
 

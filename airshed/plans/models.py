@@ -18,12 +18,13 @@ from airshed.operators.boosting import BoostedTrees, BoostingConfig, fit_boosted
 from airshed.operators.cleaning import complete_cases
 from airshed.operators.layers import heat_points
 from airshed.operators.ml import (
-    fit_forest, forest_importances, hold_out_groups, importances, mean_baseline_mae, regression_metrics, split_flags,
+    deal_rows, fit_forest, forest_importances, hold_out_groups, importances, mean_baseline_mae, regression_metrics,
+    split_flags,
 )
 from airshed.plans.features import daily_features
 from airshed.plans.stations import daily_panel
 from airshed.sources.tables import DataSet, files_mark, has_mark, set_mark
-from airshed.workspace import job_dir, join_path, materialize, write_report
+from airshed.workspace import job_dir, join_path, write_report
 
 TARGET = "pm25"
 SCORED_COLUMNS = ["site", "date", "pm25", "pred_pm25", "is_test"]
@@ -32,18 +33,11 @@ SCORED_COLUMNS = ["site", "date", "pm25", "pred_pm25", "is_test"]
 INPUTS = ["readings", "sites", "reanalysis", "fire_detections"]
 
 
-# Rows per partition of the training table: tree learners run one job per tree
-# level, so partitions sized to the data keep small tables from paying for idle tasks.
-ROWS_PER_PARTITION = 200_000
-
-
 def model_rows(ds: DataSet, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
     """Complete-case daily rows with the held-out flag, computed once."""
     rows = complete_cases(daily_features(ds), [TARGET] + DAILY_FEATURES, ["site", "date"])
     rows = rows.withColumns({c: F.col(c).cast("double") for c in DAILY_FEATURES})
-    rows = materialize(split_flags(rows, ["site", "date"], seed, test_fraction))
-    parts = max(1, -(-rows.count() // ROWS_PER_PARTITION))
-    return materialize(rows.repartition(parts))
+    return deal_rows(split_flags(rows, ["site", "date"], seed, test_fraction))
 
 
 def _report(spark: SparkSession, out: str, name: str, scored: DataFrame, train: DataFrame) -> dict:
@@ -171,7 +165,7 @@ def pm25_forecast_next_day(spark: SparkSession, root: str, out: str | None = Non
     rows = complete_cases(daily_features(ds), FORECAST_FEATURES, ["site", "date"])
     next_day = daily_panel(ds.readings).select("site", F.date_sub("date", 1).alias("date"), F.col(TARGET).alias("actual"))
     rows = rows.join(next_day, ["site", "date"], "left").withColumns({c: F.col(c).cast("double") for c in FORECAST_FEATURES})
-    rows = materialize(hold_out_groups(rows, ["site"]))
+    rows = deal_rows(hold_out_groups(rows, ["site"]))
     train = rows.where(~F.col("is_test") & F.col("actual").isNotNull())
     if train.isEmpty():
         scored = rows.withColumn("pred_pm25", F.col(TARGET))

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from airshed.columns import DAILY_FEATURES
+from airshed.operators import ml
 from airshed.operators.boosting import BoostingConfig
 from airshed.operators.network import NetworkConfig
 from airshed.plans import features, models, network
@@ -37,6 +38,12 @@ def test_forest_and_boosted_jobs(spark):
         "site", "mean_pred_pm25", "category"}
 
 
+def test_training_rows_are_shared_out(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ml, "ROWS_OF_ONE_TASK", 100)
+    rows = models.model_rows(DataSet(spark, sf001))
+    assert rows.rdd.getNumPartitions() == ml.learner_partitions(rows.count()) > 3
+
+
 def _data_without_autumn(spark, scratch):
     """A data set whose readings end in August, and a function that delivers the rest."""
     source, root = os.path.join(data_root(), "sf0.001"), os.path.join(scratch, "data")

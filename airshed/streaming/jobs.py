@@ -173,12 +173,15 @@ HIGHEST_INDEX = 500.0
 def rolling_aqi(readings: DataFrame) -> DataFrame:
     """Mean PM2.5 and index of the 24 hours before every clock hour, per site.
 
-    Readings are summed per hour first; each hour then counts in its 24 windows.
+    Readings are summed per hour first; each hour then counts in its 24 windows.  The
+    hours of a day lie together for that, so that a task sees the windows of its own days only.
     """
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hourly = (readings.withColumn("pm25", nan_to_null("pm25")).where(F.col("pm25").isNotNull())
               .groupBy("site", F.window("ts", "1 hour").alias("hour"))
               .agg(F.count("*").alias("n"), F.sum("pm25").alias("total"))
-              .select("site", F.col("hour.start").alias("hour"), "n", "total"))
+              .select("site", F.col("hour.start").alias("hour"), "n", "total")
+              .repartition(tasks, "site", F.to_date("hour")))
     means = (hourly.groupBy("site", F.window("hour", "24 hours", "1 hour").alias("day"))
              .agg(F.sum("n").alias("n_readings"), (F.sum("total") / F.sum("n")).alias("pm25_24h")))
     return (means.withColumn("aqi", F.least(pm25_to_aqi("pm25_24h"), F.lit(HIGHEST_INDEX)))
@@ -201,7 +204,9 @@ def rolling_aqi_stream(stream: DataFrame, out: str, allowance_hours: int = 48) -
     stored = StructType([*kept.schema.fields, StructField("batch", LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("date").parquet(join_path(rows_root, f"batch={batch_id}"))
+        # Tasks sort what they write by date; shares of bounded size keep large files from filling their memory.
+        (batch.hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
+         .parquet(join_path(rows_root, f"batch={batch_id}")))
         rows = spark.read.schema(stored).parquet(rows_root)
         # The calendar bounds the touched days.
         touched = {r["date"] for r in rows.where(F.col("batch") == batch_id).select("date").distinct().collect()}
@@ -210,7 +215,9 @@ def rolling_aqi_stream(stream: DataFrame, out: str, allowance_hours: int = 48) -
         day = timedelta(days=1)
         ends = touched | {d + day for d in touched}
         read = ends | {d - day for d in ends}
-        windows = (rolling_aqi(rows.where(F.col("date").isin(list(read))).dropDuplicates(stream.columns))
+        # Repeats meet first: a task then compares one share of the rows, not all those of the files it reads.
+        near = rows.where(F.col("date").isin(list(read))).repartition(*stream.columns)
+        windows = (rolling_aqi(near.dropDuplicates(stream.columns))
                    .withColumn("date", F.to_date("window_end")).where(F.col("date").isin(list(ends))))
         batches.publish(spark, join_path(out, "windows"), f"stream-{batch_id}", windows, ["date"])
 

@@ -194,3 +194,19 @@ def test_merges_read_only_the_newest_folders(spark, scratch):
     part = batches.read_published(spark, scratch, ["kind"], {"x=1"})
     assert [r.v for r in part.collect()] == [4] and all("version=2" in f for f in part.inputFiles())
     assert batches.read_published(spark, scratch, ["kind"], {"z"}) is None
+
+
+def test_rolling_index_stores_each_day_once_per_batch(spark, scratch):
+    """Tasks get whole days to write, however the delivered files are cut."""
+    rows = spark.range(4000, numPartitions=4).select(
+        F.concat(F.lit("s"), F.col("id") % 3).alias("site"), (F.col("id") % 50).cast("double").alias("pm25"),
+        F.expr("TIMESTAMP_NTZ '2024-03-01 00:00:00' + make_dt_interval(0, 0, 15 * (id % 480))").alias("ts"))
+    rows = rows.withColumn("received_at", F.col("ts"))
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    rows.write.parquet(source)
+    jobs.rolling_aqi_stream(jobs.file_stream(spark, source, rows.schema), out)
+    assert len(spark.read.parquet(os.path.join(out, "rows")).inputFiles()) == 5
+    noon = jobs.read_rolling_aqi(spark, out).where("site = 's0' AND window_end = '2024-03-03 12:00:00'").first()
+    window = rows.distinct().where("site = 's0' AND ts >= '2024-03-02 12:00:00' AND ts < '2024-03-03 12:00:00'")
+    n, mean = window.agg(F.count("*"), F.avg("pm25")).first()
+    assert noon.n_readings == n > 0 and noon.pm25_24h == pytest.approx(mean)

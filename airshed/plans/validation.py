@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airshed.columns import DAILY_FEATURES
 from airshed.operators.cleaning import complete_cases
-from airshed.operators.ml import deal_groups, fit_forest, regression_metrics
+from airshed.operators.ml import deal_groups, deal_rows, fit_forest, regression_metrics
 from airshed.plans.features import daily_features
 from airshed.sources.tables import DataSet
 from airshed.workspace import job_dir, join_path, materialize
@@ -51,7 +51,8 @@ def predict_left_out(rows: DataFrame, folds: list[tuple[Column, Column]], out: s
         part = rows.where(tested)
         parts.append(part.withColumn(out, F.lit(None).cast("double")) if model is None else
                      model.transform(part).withColumnRenamed("pred_pm25", out).select(*rows.columns, out))
-    return materialize(reduce(DataFrame.unionByName, parts))
+    # The union has the partitions of all folds; later fits would exchange sums from each.
+    return deal_rows(reduce(DataFrame.unionByName, parts))
 
 
 def pm25_blocked_validation(spark: SparkSession, root: str, out: str | None = None, site_groups: int = 4,
@@ -67,7 +68,7 @@ def pm25_blocked_validation(spark: SparkSession, root: str, out: str | None = No
     rows = materialize(rows.select("site", "date", TARGET, *[F.col(f).cast("double").alias(f) for f in FEATURES],
                                    F.date_trunc("week", "date").alias("week")))
     rows = deal_groups(deal_groups(rows, "site", site_groups, "site_group"), "week", week_groups, "week_group")
-    rows = materialize(rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(42), "site", "date"), F.lit(RANDOM_FOLDS))))
+    rows = deal_rows(rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(42), "site", "date"), F.lit(RANDOM_FOLDS))))
     site, week, fold = F.col("site_group"), F.col("week_group"), F.col("fold")
     blocks = [((site == s) & (week == w), (site != s) & (week != w))
               for s in range(site_groups) for w in range(week_groups)]

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from airshed.operators import ml
 from airshed.operators.ml import deal_groups
 from airshed.plans import features, validation
 
@@ -38,6 +39,16 @@ def test_no_model_knows_the_site_or_the_week(spark, sf001, scratch, monkeypatch)
     assert spark.read.parquet(os.path.join(scratch, "block_errors")).agg(F.sum("n")).first()[0] == len(rows)
 
 
+def test_partitions_follow_the_number_of_rows(spark, sf001, scratch, monkeypatch):
+    """Every partition sends the sums of all tree nodes, whatever the number of its rows."""
+    parts = set()
+    fit = validation.fit_forest
+    monkeypatch.setattr(ml, "ROWS_OF_ONE_TASK", 100)
+    monkeypatch.setattr(validation, "fit_forest", lambda train, *a, **k: parts.add(train.rdd.getNumPartitions()) or fit(train, *a, **k))
+    n = validation.pm25_blocked_validation(spark, sf001, scratch, 2, 2, trees=2, max_depth=2).count()
+    assert parts == {ml.learner_partitions(n)} and max(parts) > 3
+
+
 def test_groups(spark):
     rows = spark.createDataFrame([(f"s{i % 7}", i) for i in range(40)], "site string, i int")
     dealt = {tuple(r) for r in deal_groups(rows, "site", 3, "g").select("site", "g").collect()}

@@ -112,10 +112,10 @@ def latest_version(rows: DataFrame, keys: list[str] = ("monitor_id", "ts")) -> D
     """
     keys = list(keys)
     others = [c for c in UPSERT_COLUMNS if c not in keys]
-    order = F.struct(F.col("received_at"), F.col("pm25").isNotNull(), F.col("pm25"),
-                     *[F.col(c) for c in others if c not in ("received_at", "pm25")])
-    best = F.max_by(F.struct(*[F.col(c) for c in others]), order)
-    return rows.groupBy(*keys).agg(best.alias("__row")).select(*keys, "__row.*").select(*UPSERT_COLUMNS)
+    # The ordered columns are the whole row, so tasks exchange it once.
+    order = F.struct("received_at", F.col("pm25").isNotNull().alias("has_pm25"), "pm25",
+                     *[c for c in others if c not in ("received_at", "pm25")])
+    return rows.groupBy(*keys).agg(F.max(order).alias("__row")).select(*keys, "__row.*").select(*UPSERT_COLUMNS)
 
 
 def upsert_rows(raw: DataFrame) -> DataFrame:

@@ -210,3 +210,10 @@ def test_rolling_index_stores_each_day_once_per_batch(spark, scratch):
     window = rows.distinct().where("site = 's0' AND ts >= '2024-03-02 12:00:00' AND ts < '2024-03-03 12:00:00'")
     n, mean = window.agg(F.count("*"), F.avg("pm25")).first()
     assert noon.n_readings == n > 0 and noon.pm25_24h == pytest.approx(mean)
+
+
+def test_versions_are_exchanged_once(spark, odd):
+    """The row that a task keeps of a slot is also what it is ordered by."""
+    rows = batches.latest_version(batches.upsert_rows(DataSet(spark, odd).readings))
+    exchanged = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "partial_max" in line]
+    assert exchanged and not any("max_by" in line for line in exchanged)
